@@ -148,3 +148,29 @@ def select_games(games: DataFrame, teams: TeamSelection = DEFAULT_TEAMS,
         t = [int(x) for x in teams]
         picked = cur.filter(F.col("home_team_id").isin(t) | F.col("visitor_team_id").isin(t))
     return picked.select("game_id", "home_team_id", "visitor_team_id")
+
+
+LATEST_GAMES_SQL = """
+SELECT id AS game_id, season,
+  CASE WHEN regexp_full_match(substr(date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN TRY_CAST(substr(date, 1, 10) AS DATE) END AS game_date,
+  status, period, postseason,
+  CASE WHEN regexp_full_match(trim(home_team.id, ' '), '[+-]?[0-9]+')
+       THEN TRY_CAST(trim(home_team.id, ' ') AS INTEGER) END AS home_team_id,
+  trim(home_team.full_name, ' ') AS home_team_name,
+  CASE WHEN regexp_full_match(trim(home_team_score, ' '), '[+-]?[0-9]+')
+       THEN TRY_CAST(trim(home_team_score, ' ') AS INTEGER) END AS home_score,
+  CASE WHEN regexp_full_match(trim(visitor_team.id, ' '), '[+-]?[0-9]+')
+       THEN TRY_CAST(trim(visitor_team.id, ' ') AS INTEGER) END AS visitor_team_id,
+  trim(visitor_team.full_name, ' ') AS visitor_team_name,
+  CASE WHEN regexp_full_match(trim(visitor_team_score, ' '), '[+-]?[0-9]+')
+       THEN TRY_CAST(trim(visitor_team_score, ' ') AS INTEGER) END AS visitor_score,
+  updated_at::TIMESTAMP AS updated_at
+FROM games
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1
+"""
+
+SELECT_GAMES_SQL = f"""
+SELECT game_id, home_team_id, visitor_team_id FROM ({LATEST_GAMES_SQL}) g
+WHERE season = 2023 AND (home_team_id IN (1, 14, 17, 24) OR visitor_team_id IN (1, 14, 17, 24))
+"""
