@@ -150,13 +150,18 @@ def team_season_rollup(stat_lines: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def game_scores(played: DataFrame) -> DataFrame:
-    """The standard game-score productivity number of every played line."""
+    """The standard game-score productivity number of every played line.
+
+    Computed exactly in tenths with integer arithmetic, then divided by ten,
+    so lines with the same true score get the same double and ties between
+    them stay ties.
+    """
     c = F.col
-    score = (
-        c("pts") + 0.4 * c("fgm") - 0.7 * c("fga") - 0.4 * (c("fta") - c("ftm")) + 0.7 * c("oreb")
-        + 0.3 * c("dreb") + c("stl") + 0.7 * c("ast") + 0.7 * c("blk") - 0.4 * c("pf") - c("turnover")
+    tenths = (
+        10 * c("pts") + 4 * c("fgm") - 7 * c("fga") - 4 * (c("fta") - c("ftm")) + 7 * c("oreb")
+        + 3 * c("dreb") + 10 * c("stl") + 7 * c("ast") + 7 * c("blk") - 4 * c("pf") - 10 * c("turnover")
     )
-    return played.select("stat_id", "game_id", "team_id", "player_id", score.alias("game_score"))
+    return played.select("stat_id", "game_id", "team_id", "player_id", (tenths / 10.0).alias("game_score"))
 
 
 def player_of_game(scores: DataFrame) -> DataFrame:
@@ -306,8 +311,8 @@ FROM l GROUP BY ROLLUP (game.season, team.id)
 
 GAME_SCORES_SQL = _played_sql("""
 SELECT id AS stat_id, game.id AS game_id, team.id AS team_id, player.id AS player_id,
-       pts + 0.4 * fgm - 0.7 * fga - 0.4 * (fta - ftm) + 0.7 * oreb + 0.3 * dreb + stl + 0.7 * ast + 0.7 * blk
-       - 0.4 * pf - turnover AS game_score
+       CAST(pts + 0.4 * fgm - 0.7 * fga - 0.4 * (fta - ftm) + 0.7 * oreb + 0.3 * dreb + stl + 0.7 * ast
+            + 0.7 * blk - 0.4 * pf - turnover AS DOUBLE) AS game_score
 FROM played
 """)
 
