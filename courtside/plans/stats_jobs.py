@@ -14,6 +14,7 @@ from courtside.operators import results as R
 from courtside.operators import seasons as S
 from courtside.operators import sequences as SEQ
 from courtside.operators.games import current_games
+from courtside.operators.report import LATEST_REPORT_COLUMNS, latest_game_report
 from courtside.operators.lines import final_game_lines, played_lines
 from courtside.operators.stats import current_stat_lines
 from courtside.plans.outputs import run_dir
@@ -240,3 +241,13 @@ def latest_stat_lines_job(spark: SparkSession, tables_dir: str, table_dir: str |
     """Merge landed stat-line versions into the stat-line table keyed by stat id."""
     target = table_dir or os.path.join(run_dir(spark, "latest_stat_lines"), "stat_lines")
     return merge_latest(spark, target, latest_stat_lines(Tables(spark, tables_dir).stat_lines), "stat_id")
+
+
+def latest_game_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The report for every team and finished game over current records,
+    written as a Parquet table partitioned by season (replacing earlier
+    output); returns the stored table."""
+    t = Tables(spark, tables_dir)
+    out = out_dir or os.path.join(run_dir(spark, "latest_game_report"), "report")
+    latest_game_report(t.games, t.stat_lines, t.teams).write.mode("overwrite").partitionBy("season").parquet(out)
+    return spark.read.parquet(out).select(*LATEST_REPORT_COLUMNS)
