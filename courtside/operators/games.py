@@ -115,8 +115,7 @@ FROM games
 def current_games(games: DataFrame) -> DataFrame:
     """Each game's current record (greatest ``updated_at``), typed and cleaned:
     integer team ids and scores, trimmed names, the game day as a date."""
-    latest = latest_versions(games, "id")
-    return latest.select(
+    typed = games.select(
         F.col("id").alias("game_id"),
         "season",
         game_date("date").alias("game_date"),
@@ -131,13 +130,34 @@ def current_games(games: DataFrame) -> DataFrame:
         int_text("visitor_team_score").alias("visitor_score"),
         "updated_at",
     )
+    return latest_versions(typed, "game_id")
+
+
+def current_game_facts(games: DataFrame) -> DataFrame:
+    """The numeric facts of each game's current record: final flag, season,
+    date, period, postseason, team ids and scores. All fixed-width, so picking
+    the current version is a hash aggregate."""
+    typed = games.select(
+        F.col("id").alias("game_id"),
+        (F.col("status") == "Final").alias("is_final"),
+        "season",
+        game_date("date").alias("game_date"),
+        "period",
+        "postseason",
+        int_text("home_team.id").alias("home_team_id"),
+        int_text("visitor_team.id").alias("visitor_team_id"),
+        int_text("home_team_score").alias("home_score"),
+        int_text("visitor_team_score").alias("visitor_score"),
+        "updated_at",
+    )
+    return latest_versions(typed, "game_id")
 
 
 def select_games(games: DataFrame, teams: TeamSelection = DEFAULT_TEAMS,
                  seasons: Iterable[int] = (2023,)) -> DataFrame:
     """Games of the chosen seasons whose current record has a chosen team on
     either side. ``games`` is the landed games table."""
-    cur = current_games(games).filter(F.col("season").isin([int(s) for s in seasons]))
+    cur = current_game_facts(games).filter(F.col("season").isin([int(s) for s in seasons]))
     if isinstance(teams, DataFrame):
         ids = F.broadcast(teams.select(F.col("team_id").alias("_team")).distinct())
         picked = cur.join(

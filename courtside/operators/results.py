@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from courtside.functions.sql_text import CURRENT_GAMES, GAME_RESULTS
-from courtside.operators.games import current_games
+from courtside.operators.games import current_game_facts
 
 
 def game_results(games: DataFrame) -> DataFrame:
     """One clean row per finished game: teams, scores, winner, margin and
     overtime periods. Games with a team id or score that is not an integer
     are left out."""
-    g = current_games(games).filter(
-        (F.col("status") == "Final")
+    g = current_game_facts(games).filter(
+        F.col("is_final")
         & F.col("home_team_id").isNotNull() & F.col("visitor_team_id").isNotNull()
         & F.col("home_score").isNotNull() & F.col("visitor_score").isNotNull()
     )

@@ -16,6 +16,8 @@ from courtside.operators.lines import final_game_ids
 from courtside.operators.stats import current_stat_lines
 
 METRICS = ("pts", "reb", "ast", "blk")
+SHOOTING = ("fgm", "fga", "fg3m", "fg3a", "ftm", "fta", "pts")
+GAME_SCORE_INPUTS = ("pts", "fgm", "fga", "fta", "ftm", "oreb", "dreb", "stl", "ast", "blk", "pf", "turnover")
 
 
 def player_season_averages(played: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def double_doubles(played: DataFrame) -> DataFrame:
 def shooting_splits(played: DataFrame) -> DataFrame:
     """Season shooting totals and percentages, true shooting included,
     recomputed from makes and attempts."""
-    cols = ("fgm", "fga", "fg3m", "fg3a", "ftm", "fta", "pts")
+    cols = SHOOTING
     t = played.groupBy("player_id", "season").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in cols]
     )
@@ -139,7 +141,7 @@ def team_season_rollup(stat_lines: DataFrame, games: DataFrame) -> DataFrame:
     from a NULL season of the data.
     """
     lines = (
-        current_stat_lines(stat_lines).filter(F.col("team_id").isNotNull())
+        current_stat_lines(stat_lines, ("pts",), names=False).filter(F.col("team_id").isNotNull())
         .join(final_game_ids(games), "game_id", "left_semi")
     )
     r = lines.rollup("season", "team_id").agg(
@@ -211,7 +213,8 @@ def approx_distinct_players(stat_lines: DataFrame, lg_k: int = 12) -> DataFrame:
 def approx_points_quantiles(stat_lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of points per current line
     per season; the rank error is at most 1/accuracy of the group."""
-    cur = current_stat_lines(stat_lines).filter(F.col("pts").isNotNull() & F.col("season").isNotNull())
+    cur = current_stat_lines(stat_lines, ("pts",), names=False).filter(
+        F.col("pts").isNotNull() & F.col("season").isNotNull())
     q = cur.groupBy("season").agg(
         F.percentile_approx("pts", [0.5, 0.9, 0.99], accuracy).alias("_q")
     )

@@ -22,8 +22,11 @@ from courtside.plans.warehouse import merge_latest
 from courtside.sources.tables import STAT_METRICS, Tables
 
 
-def _played(t: Tables) -> DataFrame:
-    return played_lines(t.stat_lines, t.games)
+BOX = ("pts", "reb", "ast", "blk")
+
+
+def _played(t: Tables, metrics: tuple[str, ...] = BOX) -> DataFrame:
+    return played_lines(t.stat_lines, t.games, metrics)
 
 
 def _results(t: Tables) -> DataFrame:
@@ -142,15 +145,15 @@ def season_leaders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def double_doubles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.double_doubles(_played(Tables(spark, tables_dir)))
+    return S.double_doubles(_played(Tables(spark, tables_dir), ("pts", "reb", "ast", "stl", "blk")))
 
 
 def shooting_splits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.shooting_splits(_played(Tables(spark, tables_dir)))
+    return S.shooting_splits(_played(Tables(spark, tables_dir), S.SHOOTING))
 
 
 def per36_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.per36_stats(_played(Tables(spark, tables_dir)))
+    return S.per36_stats(_played(Tables(spark, tables_dir), ("pts", "reb", "ast")))
 
 
 def percentile_ranks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,12 +166,12 @@ def team_leaders_season_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roster_sizes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return S.roster_sizes(final_game_lines(t.stat_lines, t.games))
+    return S.roster_sizes(final_game_lines(t.stat_lines, t.games, ()))
 
 
 def minutes_played_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return S.minutes_played(final_game_lines(t.stat_lines, t.games))
+    return S.minutes_played(final_game_lines(t.stat_lines, t.games, ()))
 
 
 def team_season_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,16 +180,16 @@ def team_season_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def game_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.game_scores(_played(Tables(spark, tables_dir)))
+    return S.game_scores(_played(Tables(spark, tables_dir), S.GAME_SCORE_INPUTS))
 
 
 def player_of_game_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.player_of_game(S.game_scores(_played(Tables(spark, tables_dir))))
+    return S.player_of_game(S.game_scores(_played(Tables(spark, tables_dir), S.GAME_SCORE_INPUTS)))
 
 
 def player_game_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return S.player_game_log(_played(t), _results(t))
+    return S.player_game_log(_played(t, ("pts", "reb", "ast")), _results(t))
 
 
 def approx_distinct_players_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,19 +203,19 @@ def approx_points_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFra
 # Career sequences.
 
 def player_rolling_form_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SEQ.player_rolling_form(_played(Tables(spark, tables_dir)))
+    return SEQ.player_rolling_form(_played(Tables(spark, tables_dir), ("pts",)))
 
 
 def scoring_streaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SEQ.scoring_streaks(_played(Tables(spark, tables_dir)))
+    return SEQ.scoring_streaks(_played(Tables(spark, tables_dir), ("pts",)))
 
 
 def career_milestones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SEQ.career_milestones(_played(Tables(spark, tables_dir)))
+    return SEQ.career_milestones(_played(Tables(spark, tables_dir), ("pts",)))
 
 
 def player_team_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return SEQ.player_team_history(_played(Tables(spark, tables_dir)))
+    return SEQ.player_team_history(_played(Tables(spark, tables_dir), ("pts",)))
 
 
 # Current records, kept as keyed tables.
