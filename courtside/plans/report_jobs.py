@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.operators.games import DEFAULT_TEAMS, TeamSelection, flatten_games, select_games, team_games
-from courtside.operators.report import merge_report
+from courtside.operators.report import GAME_REPORT_SQL, merge_report
 from courtside.operators.stats import (
     box_score,
     flatten_stats,
@@ -114,3 +114,17 @@ def report_read_back_job(spark: SparkSession, tables_dir: str, teams: TeamSelect
     out = run_dir(spark, "report_read_back")
     game_report_job(spark, tables_dir, teams, out_dir=out, show=False)
     return read_csv(spark, os.path.join(out, "csv"), REPORT)
+
+
+def _read_back(c: str) -> str:
+    # A text value comes back from the CSV with outer spaces trimmed, and an
+    # empty text comes back as NULL.
+    return f"NULLIF(trim({c}, ' '), '') AS {c}"
+
+
+REPORT_READ_BACK_SQL = (
+    "SELECT game_id, team_id, " + _read_back("team_name")
+    + ", pts_tot, pts_reb, pts_ast, pts_blk, "
+    + ", ".join(_read_back(f"best_at_{m}") for m in ("pts", "reb", "ast", "blk"))
+    + f" FROM ({GAME_REPORT_SQL}) r"
+)
