@@ -35,29 +35,37 @@ def _results(t: Tables) -> DataFrame:
 
 # Validation: both jobs write the passing rows and the quarantined rows.
 
+def _split_checked(spark: SparkSession, checked: DataFrame, out: str, key: str, alias: str) -> DataFrame:
+    """Write every checked row once, partitioned into ``outcome=clean`` (the
+    clean table, rows that break no rule) and ``outcome=quarantine`` (rows
+    with the first rule they break); returns the quarantine table."""
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(out)
+    quarantine = os.path.join(out, "outcome=quarantine")
+    if not _exists(spark, quarantine):
+        return spark.createDataFrame([], f"{alias} bigint, updated_at timestamp, reason string")
+    return Q.quarantined(spark.read.parquet(quarantine), key, alias)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def games_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate landed game rows; write clean and quarantined rows, return the
-    quarantined ones with the first rule each breaks."""
+    """Validate landed game rows: clean and quarantined rows are written in
+    one pass; returns the quarantined ones with the first rule each breaks."""
     t = Tables(spark, tables_dir)
-    out = run_dir(spark, "games_quarantine")
-    checked = Q.check_games(t.games, t.teams)
-    checked.write.mode("overwrite").parquet(os.path.join(out, "checked"))
-    stored = spark.read.parquet(os.path.join(out, "checked"))
-    stored.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(os.path.join(out, "clean"))
-    Q.quarantined(stored, "id", "game_id").write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    return spark.read.parquet(os.path.join(out, "quarantine"))
+    out = os.path.join(run_dir(spark, "games_quarantine"), "games")
+    return _split_checked(spark, Q.check_games(t.games, t.teams), out, "id", "game_id")
 
 
 def stat_lines_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate landed stat lines against games and box-score identities."""
     t = Tables(spark, tables_dir)
-    out = run_dir(spark, "stat_lines_quarantine")
-    checked = Q.check_stat_lines(t.stat_lines, t.games)
-    checked.write.mode("overwrite").parquet(os.path.join(out, "checked"))
-    stored = spark.read.parquet(os.path.join(out, "checked"))
-    stored.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(os.path.join(out, "clean"))
-    Q.quarantined(stored, "id", "stat_id").write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    return spark.read.parquet(os.path.join(out, "quarantine"))
+    out = os.path.join(run_dir(spark, "stat_lines_quarantine"), "stat_lines")
+    return _split_checked(spark, Q.check_stat_lines(t.stat_lines, t.games), out, "id", "stat_id")
 
 
 def score_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
