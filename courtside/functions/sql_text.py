@@ -45,7 +45,10 @@ GAME_RESULTS = f"""results AS (
     AND {int_sql('home_team_score')} IS NOT NULL AND {int_sql('visitor_team_score')} IS NOT NULL)"""
 
 # Current lines of finished games with a player, and their seconds played.
-PLAYED = f"""final_lines AS (
+FINAL_LINES = f"""final_lines AS (
   SELECT l.*, {seconds_sql('l.min')} AS seconds FROM cur_lines l
-  WHERE l.game.id IN (SELECT id FROM cur_games WHERE status = 'Final') AND l.player.id IS NOT NULL),
+  WHERE l.game.id IN (SELECT id FROM cur_games WHERE status = 'Final') AND l.player.id IS NOT NULL)"""
+
+# ... and those of them with more than zero seconds played.
+PLAYED = FINAL_LINES + """,
 played AS (SELECT * FROM final_lines WHERE seconds > 0)"""

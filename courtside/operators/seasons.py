@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from courtside.functions.sql_text import CURRENT_GAMES, CURRENT_LINES, GAME_RESULTS, PLAYED
+from courtside.functions.sql_text import CURRENT_GAMES, CURRENT_LINES, FINAL_LINES, GAME_RESULTS, PLAYED
 from courtside.operators.lines import final_game_ids
 from courtside.operators.stats import current_stat_lines
 
@@ -337,3 +337,72 @@ SELECT p.id AS stat_id, p.player.id AS player_id, r.game_id, r.season, r.game_da
 FROM played p JOIN results r ON r.game_id = p.game.id
 WHERE p.team.id = r.home_team_id OR p.team.id = r.visitor_team_id
 """
+
+
+POSSESSION_INPUTS = ("pts", "fga", "oreb", "turnover", "fta")
+
+
+def team_efficiency(final_lines: DataFrame, results: DataFrame) -> DataFrame:
+    """Per team and season: estimated possessions (fga - oreb + turnover +
+    0.44 * fta, NULLs as 0), points scored and allowed, and offensive,
+    defensive and net ratings per 100 possessions.
+
+    Only lines of games with a clean result and a team on one of the game's
+    sides count; each team-game is reduced first, then the opponent's side of
+    the same game is joined on (game, opponent), one row per side.
+    """
+    def c(m: str):
+        return F.coalesce(F.col(m), F.lit(0))
+
+    sides = results.filter(F.col("season").isNotNull()).select(
+        "game_id", "season",
+        F.inline(F.array(
+            F.struct(F.col("home_team_id").alias("team_id"), F.col("visitor_team_id").alias("opponent_id")),
+            F.struct(F.col("visitor_team_id").alias("team_id"), F.col("home_team_id").alias("opponent_id")),
+        )),
+    )
+    per_game = final_lines.groupBy("game_id", "team_id").agg(
+        F.sum(c("pts")).alias("points"),
+        F.sum(c("fga") - c("oreb") + c("turnover") + 0.44 * c("fta")).alias("poss"),
+    )
+    mine = sides.join(per_game, ["game_id", "team_id"])
+    theirs = per_game.select("game_id", F.col("team_id").alias("opponent_id"),
+                             F.col("points").alias("opp_points"), F.col("poss").alias("opp_poss"))
+    both = mine.join(theirs, ["game_id", "opponent_id"])
+    t = both.groupBy("team_id", "season").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum("poss").alias("possessions"), F.sum("points").alias("points"),
+        F.sum("opp_poss").alias("opp_possessions"), F.sum("opp_points").alias("points_allowed"),
+    )
+    off = F.when(F.col("possessions") > 0, 100.0 * F.col("points") / F.col("possessions"))
+    de = F.when(F.col("opp_possessions") > 0, 100.0 * F.col("points_allowed") / F.col("opp_possessions"))
+    return t.select(
+        "team_id", "season", "games", "possessions", "points", "points_allowed",
+        off.alias("off_rating"), de.alias("def_rating"), (off - de).alias("net_rating"),
+    )
+
+
+TEAM_EFFICIENCY_SQL = f"""
+WITH {CURRENT_GAMES}, {CURRENT_LINES}, {FINAL_LINES},
+{GAME_RESULTS},
+sides AS (
+  SELECT game_id, season, home_team_id AS team_id, visitor_team_id AS opponent_id FROM results WHERE season IS NOT NULL
+  UNION ALL
+  SELECT game_id, season, visitor_team_id, home_team_id FROM results WHERE season IS NOT NULL),
+per_game AS (
+  SELECT game.id AS game_id, team.id AS team_id, sum(coalesce(pts, 0)) AS points,
+         sum(coalesce(fga, 0) - coalesce(oreb, 0) + coalesce(turnover, 0) + 0.44 * coalesce(fta, 0)) AS poss
+  FROM final_lines GROUP BY 1, 2),
+t AS (
+  SELECT s.team_id, s.season, count(*) AS games, sum(m.poss) AS possessions, CAST(sum(m.points) AS BIGINT) AS points,
+         sum(o.poss) AS opp_possessions, CAST(sum(o.points) AS BIGINT) AS points_allowed
+  FROM sides s JOIN per_game m ON m.game_id = s.game_id AND m.team_id = s.team_id
+  JOIN per_game o ON o.game_id = s.game_id AND o.team_id = s.opponent_id
+  GROUP BY 1, 2)
+SELECT team_id, season, games, CAST(possessions AS DOUBLE) AS possessions, points, points_allowed,
+       CASE WHEN possessions > 0 THEN 100.0 * points / possessions END AS off_rating,
+       CASE WHEN opp_possessions > 0 THEN 100.0 * points_allowed / opp_possessions END AS def_rating,
+       CASE WHEN possessions > 0 THEN 100.0 * points / possessions END
+         - CASE WHEN opp_possessions > 0 THEN 100.0 * points_allowed / opp_possessions END AS net_rating
+FROM t
+"""

@@ -14,7 +14,7 @@ from courtside.operators import results as R
 from courtside.operators import seasons as S
 from courtside.operators import sequences as SEQ
 from courtside.operators.games import current_games
-from courtside.operators.report import LATEST_REPORT_COLUMNS, latest_game_report
+from courtside.operators.report import LATEST_REPORT_COLUMNS, latest_game_report, leader_counts
 from courtside.operators.lines import final_game_lines, played_lines
 from courtside.operators.stats import current_stat_lines
 from courtside.plans.outputs import run_dir
@@ -262,3 +262,15 @@ def latest_game_report_job(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or os.path.join(run_dir(spark, "latest_game_report"), "report")
     latest_game_report(t.games, t.stat_lines, t.teams).write.mode("overwrite").partitionBy("season").parquet(out)
     return spark.read.parquet(out).select(*LATEST_REPORT_COLUMNS)
+
+
+def team_efficiency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Possession-based offensive, defensive and net ratings per team-season."""
+    t = Tables(spark, tables_dir)
+    return S.team_efficiency(final_game_lines(t.stat_lines, t.games, S.POSSESSION_INPUTS), _results(t))
+
+
+def leader_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team-games each player led his team in, per season and metric."""
+    t = Tables(spark, tables_dir)
+    return leader_counts(t.games, t.stat_lines, t.teams)
