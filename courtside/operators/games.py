@@ -112,10 +112,10 @@ FROM games
 """
 
 
-def current_games(games: DataFrame) -> DataFrame:
-    """Each game's current record (greatest ``updated_at``), typed and cleaned:
-    integer team ids and scores, trimmed names, the game day as a date."""
-    typed = games.select(
+def typed_games(games: DataFrame) -> DataFrame:
+    """Landed game rows typed and cleaned, every version kept: integer team
+    ids and scores, trimmed names, the game day as a date."""
+    return games.select(
         F.col("id").alias("game_id"),
         "season",
         game_date("date").alias("game_date"),
@@ -130,7 +130,11 @@ def current_games(games: DataFrame) -> DataFrame:
         int_text("visitor_team_score").alias("visitor_score"),
         "updated_at",
     )
-    return latest_versions(typed, "game_id")
+
+
+def current_games(games: DataFrame) -> DataFrame:
+    """Each game's current record (greatest ``updated_at``), typed and cleaned."""
+    return latest_versions(typed_games(games), "game_id")
 
 
 def current_game_facts(games: DataFrame) -> DataFrame:

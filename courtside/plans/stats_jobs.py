@@ -13,10 +13,10 @@ from courtside.operators import quality as Q
 from courtside.operators import results as R
 from courtside.operators import seasons as S
 from courtside.operators import sequences as SEQ
-from courtside.operators.games import current_games
+from courtside.operators.games import current_games, typed_games
 from courtside.operators.report import LATEST_REPORT_COLUMNS, latest_game_report, leader_counts
 from courtside.operators.lines import final_game_lines, played_lines
-from courtside.operators.stats import current_stat_lines
+from courtside.operators.stats import current_stat_lines, flat_stat_lines
 from courtside.plans.outputs import run_dir
 from courtside.plans.warehouse import merge_latest
 from courtside.sources.tables import STAT_METRICS, Tables
@@ -242,16 +242,20 @@ def latest_stat_lines(stat_lines: DataFrame) -> DataFrame:
     return current_stat_lines(stat_lines).select(*LATEST_STAT_COLUMNS)
 
 
+def _landed_stat_lines(stat_lines: DataFrame) -> DataFrame:
+    return flat_stat_lines(stat_lines).select(*LATEST_STAT_COLUMNS)
+
+
 def latest_games_job(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge landed game versions into the games table keyed by game id."""
     target = table_dir or os.path.join(run_dir(spark, "latest_games"), "games")
-    return merge_latest(spark, target, latest_games(Tables(spark, tables_dir).games), "game_id")
+    return merge_latest(spark, target, typed_games(Tables(spark, tables_dir).games), "game_id")
 
 
 def latest_stat_lines_job(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge landed stat-line versions into the stat-line table keyed by stat id."""
     target = table_dir or os.path.join(run_dir(spark, "latest_stat_lines"), "stat_lines")
-    return merge_latest(spark, target, latest_stat_lines(Tables(spark, tables_dir).stat_lines), "stat_id")
+    return merge_latest(spark, target, _landed_stat_lines(Tables(spark, tables_dir).stat_lines), "stat_id")
 
 
 def latest_game_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
