@@ -137,11 +137,10 @@ def current_games(games: DataFrame) -> DataFrame:
     return latest_versions(typed_games(games), "game_id")
 
 
-def current_game_facts(games: DataFrame) -> DataFrame:
-    """The numeric facts of each game's current record: final flag, season,
-    date, period, postseason, team ids and scores. All fixed-width, so picking
-    the current version is a hash aggregate."""
-    typed = games.select(
+def game_facts(games: DataFrame) -> DataFrame:
+    """The numeric facts of every landed game row: final flag, season, date,
+    period, postseason, team ids and scores; every version kept."""
+    return games.select(
         F.col("id").alias("game_id"),
         (F.col("status") == "Final").alias("is_final"),
         "season",
@@ -154,7 +153,12 @@ def current_game_facts(games: DataFrame) -> DataFrame:
         int_text("visitor_team_score").alias("visitor_score"),
         "updated_at",
     )
-    return latest_versions(typed, "game_id")
+
+
+def current_game_facts(games: DataFrame) -> DataFrame:
+    """The numeric facts of each game's current record. All fixed-width, so
+    picking the current version is a hash aggregate."""
+    return latest_versions(game_facts(games), "game_id")
 
 
 def select_games(games: DataFrame, teams: TeamSelection = DEFAULT_TEAMS,
