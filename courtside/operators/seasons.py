@@ -167,10 +167,11 @@ def game_scores(played: DataFrame) -> DataFrame:
 
 
 def player_of_game(scores: DataFrame) -> DataFrame:
-    """The top game score(s) of each game, across both teams."""
+    """The top game score(s) of each game, across both teams. A window per
+    game: a game holds one current line per player of its two rosters."""
     s = scores.filter(F.col("game_score").isNotNull())
-    best = s.groupBy("game_id").agg(F.max("game_score").alias("_best"))
-    return s.join(best, "game_id").filter(F.col("game_score") == F.col("_best")).select(
+    best = F.max("game_score").over(Window.partitionBy("game_id"))
+    return s.withColumn("_best", best).filter(F.col("game_score") == F.col("_best")).select(
         "game_id", "stat_id", "player_id", "team_id", "game_score"
     )
 
