@@ -9,19 +9,27 @@ DataFrames returned over earlier outputs stay valid.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder of the cluster, from the session's settings."""
+    """The shared folder of the cluster, from the session's settings.
+
+    A local session (one machine) without one gets a fresh temporary folder;
+    on a cluster the setting is required, since a machine-local folder is not
+    visible to the other executors.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
-    return path
+    if path:
+        return path
+    if spark.sparkContext.master.startswith("local"):
+        local = tempfile.mkdtemp(prefix="courtside-")
+        spark.sparkContext.setCheckpointDir(local)
+        return local
+    raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder every executor can reach")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
