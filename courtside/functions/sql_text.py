@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments used by the reference SQL that tests compare the
+"""DuckDB SQL fragments for the SQL statements that tests compare the
 Spark queries with. They state the same rules as ``text.py`` in SQL."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Bag comparison of a Spark result with DuckDB running reference SQL."""
+"""Bag comparison of a Spark result with DuckDB running a SQL statement of the same result."""
 
 from __future__ import annotations
 
