@@ -7,4 +7,13 @@ DataFrames to a DataFrame built from Spark's own expressions, so Catalyst
 plans it and it scales out with the cluster.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run inside tasks (pandas UDFs and grouped
+# maps) are shipped by value, so executors need no installed copy of this
+# package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
