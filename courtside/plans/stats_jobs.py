@@ -13,10 +13,10 @@ from courtside.operators import quality as Q
 from courtside.operators import results as R
 from courtside.operators import seasons as S
 from courtside.operators import sequences as SEQ
-from courtside.operators.games import current_games, typed_games
+from courtside.operators.games import typed_games
 from courtside.operators.report import LATEST_REPORT_COLUMNS, latest_game_report, leader_counts
 from courtside.operators.lines import final_game_lines, played_lines
-from courtside.operators.stats import current_stat_lines, flat_stat_lines
+from courtside.operators.stats import flat_stat_lines
 from courtside.plans.outputs import run_dir
 from courtside.plans.warehouse import merge_latest
 from courtside.sources.tables import STAT_METRICS, Tables
@@ -234,14 +234,6 @@ LATEST_STAT_COLUMNS = [
 ]
 
 
-def latest_games(games: DataFrame) -> DataFrame:
-    return current_games(games)
-
-
-def latest_stat_lines(stat_lines: DataFrame) -> DataFrame:
-    return current_stat_lines(stat_lines).select(*LATEST_STAT_COLUMNS)
-
-
 def _landed_stat_lines(stat_lines: DataFrame) -> DataFrame:
     return flat_stat_lines(stat_lines).select(*LATEST_STAT_COLUMNS)
 
