@@ -194,3 +194,25 @@ d AS (
   FROM sides WHERE season IS NOT NULL AND game_date IS NOT NULL)
 SELECT *, CASE WHEN days_rest IS NOT NULL THEN days_rest = 1 END AS back_to_back FROM d
 """)
+
+
+def home_court_advantage(results: DataFrame) -> DataFrame:
+    """Per season and phase (regular season or postseason): games, home
+    wins, the home teams' win share and their average scoring margin."""
+    g = results.filter(F.col("season").isNotNull() & F.col("postseason").isNotNull())
+    margin = (F.col("home_score") - F.col("visitor_score")).cast("double")
+    return g.groupBy("season", "postseason").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count(F.when(F.col("home_score") > F.col("visitor_score"), 1)).alias("home_wins"),
+        (F.count(F.when(F.col("home_score") > F.col("visitor_score"), 1)) / F.count(F.lit(1))).alias("home_win_pct"),
+        F.avg(margin).alias("avg_home_margin"),
+    )
+
+
+HOME_COURT_ADVANTAGE_SQL = _results_sql("""
+SELECT season, postseason, count(*) AS games, count(*) FILTER (WHERE home_score > visitor_score) AS home_wins,
+       count(*) FILTER (WHERE home_score > visitor_score) / count(*) AS home_win_pct,
+       avg(CAST(home_score - visitor_score AS DOUBLE)) AS avg_home_margin
+FROM results WHERE season IS NOT NULL AND postseason IS NOT NULL
+GROUP BY 1, 2
+""")

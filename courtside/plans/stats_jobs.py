@@ -130,6 +130,10 @@ def home_away_splits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.home_away_splits(_results(Tables(spark, tables_dir)))
 
 
+def home_court_advantage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.home_court_advantage(_results(Tables(spark, tables_dir)))
+
+
 def team_rolling_form_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.team_rolling_form(_results(Tables(spark, tables_dir)))
 
