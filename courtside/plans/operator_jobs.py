@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.functions import display_name_strict
-from courtside.operators.games import DEFAULT_TEAMS, distinct_rows, filter_teams, flatten_games, side_view, team_games
+from courtside.operators.games import (
+    DEFAULT_TEAMS,
+    FLATTEN_GAMES_SQL,
+    distinct_rows,
+    filter_teams,
+    flatten_games,
+    side_view,
+    team_games,
+)
 from courtside.operators.report import merge_report
 from courtside.operators.stats import (
     METRIC_LEADERS_SQL,
@@ -100,3 +108,5 @@ FROM games
 DISPLAY_NAME_STRICT_SQL = METRIC_LEADERS_SQL.replace(
     "concat_ws(' ', player_first_name, player_last_name)", "player_first_name || ' ' || player_last_name"
 )
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM (" + FLATTEN_GAMES_SQL + ")"
