@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,11 +34,11 @@ from pyspark.sql import functions as F
 
 from courtside.llm.tables import fold, free_name, read_table, staged
 
-ORDER = 8
+ORDER = 7
 PASSAGE = 4
 CLEAR = 2.0
 DISCOUNT = 0.95
-MAX_LABELLED = 3000
+MAX_LABELLED = 2000
 THRESHOLD = 0.7
 CACHED_WORDS = 400_000
 
@@ -53,30 +53,26 @@ def letter_grams(word: str) -> list[str]:
     return [spelled[max(0, end - ORDER) : end] for end in range(2, len(spelled) + 1)]
 
 
-def shared_probabilities(grams: set[str]) -> dict[str, float]:
+def shared_probabilities(grams: Iterable[str]) -> dict[str, float]:
     """Interpolated Kneser-Ney probability of each gram's last letter after the
-    letters before it, from the continuation counts of both classes together."""
-    after: dict[str, set[str]] = defaultdict(set)
+    letters before it, by how many letters precede each ending in either class."""
+    by_length: dict[int, set[str]] = defaultdict(set)
     for gram in grams:
-        for start in range(1, len(gram)):
-            after[gram[start:]].add(gram[:start][-1])
+        by_length[len(gram)].add(gram)
+    preceded: Counter[str] = Counter()
+    for length in range(ORDER, 1, -1):
+        endings = Counter(gram[1:] for gram in by_length[length])
+        preceded.update(endings)
+        by_length[length - 1] |= endings.keys()
     total, kinds = Counter(), Counter()
-    for suffix, before in after.items():
-        total[suffix[:-1]] += len(before)
-        kinds[suffix[:-1]] += 1
-    letters = max(1, kinds[""])
-    found = {"": 1.0}
-
-    def probability(suffix: str) -> float:
-        if suffix not in found:
-            context = suffix[:-1]
-            lower = probability(suffix[1:]) if len(suffix) > 1 else 1 / letters
-            seen = total[context]
-            own = max(len(after.get(suffix, ())) - DISCOUNT, 0.0)
-            found[suffix] = (own + DISCOUNT * kinds[context] * lower) / seen if seen else lower
-        return found[suffix]
-
-    return {gram: probability(gram[1:]) for gram in grams}
+    for ending, n in preceded.items():
+        total[ending[:-1]] += n
+        kinds[ending[:-1]] += 1
+    found = {"": 1 / max(1, kinds[""])}
+    for ending in sorted(preceded, key=len):
+        context, lower = ending[:-1], found[ending[1:]]
+        found[ending] = (max(preceded[ending] - DISCOUNT, 0.0) + DISCOUNT * kinds[context] * lower) / total[context]
+    return {gram: found[gram[1:]] for gram in grams}
 
 
 @dataclass
@@ -89,19 +85,14 @@ class Comparison:
 
     @classmethod
     def fit(cls, counts: dict[str, tuple[int, int]]) -> Comparison:
-        """counts: by word, how often ordinary and toxic texts use it."""
-        grams = (Counter(), Counter())
-        for word, by_class in counts.items():
-            for gram in letter_grams(word):
-                for side in (0, 1):
-                    if by_class[side]:
-                        grams[side][gram] += by_class[side]
-        shared = shared_probabilities(grams[0].keys() | grams[1].keys())
+        """counts: by letter gram, how often it stands in ordinary and in toxic texts."""
+        shared = shared_probabilities(counts)
         total, kinds = (Counter(), Counter()), (Counter(), Counter())
-        for side in (0, 1):
-            for gram, n in grams[side].items():
-                total[side][gram[:-1]] += n
-                kinds[side][gram[:-1]] += 1
+        for gram, by_class in counts.items():
+            for side in (0, 1):
+                if by_class[side]:
+                    total[side][gram[:-1]] += by_class[side]
+                    kinds[side][gram[:-1]] += 1
 
         def left(side: int, context: str) -> float:
             """What the discount leaves to the shared counts."""
@@ -110,7 +101,7 @@ class Comparison:
 
         def own(side: int, gram: str) -> float:
             seen = total[side][gram[:-1]]
-            return max(grams[side][gram] - DISCOUNT, 0.0) / seen if seen else 0.0
+            return max(counts[gram][side] - DISCOUNT, 0.0) / seen if seen else 0.0
 
         ratio = {
             gram: math.log((own(1, gram) + left(1, gram[:-1]) * p) / (own(0, gram) + left(0, gram[:-1]) * p))
@@ -191,14 +182,17 @@ class ToxicityModel:
         return score.asNondeterministic()  # a filter on the score must not score the texts again
 
 
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many texts of each class each word stands, for each batch."""
+def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often each letter gram stands in texts of each class, a word counting once for each text."""
     for batch in batches:
-        counts = (Counter(), Counter())
-        for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-            counts[toxic].update(set(words_of(text)))
         for toxic in (0, 1):
-            yield pd.DataFrame({"word": list(counts[toxic]), "toxic": toxic, "n": list(counts[toxic].values())})
+            words, grams = Counter(), Counter()
+            for text in batch["text"][batch["toxic"] == toxic]:
+                words.update(set(words_of(text)))
+            for word, n in words.items():
+                for gram in letter_grams(word):
+                    grams[gram] += n
+            yield pd.DataFrame({"gram": list(grams), "toxic": toxic, "n": list(grams.values())})
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel | None:
@@ -215,9 +209,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     sample = labels.withColumn("part", draw / share).filter("part < 1")
     texts = staged(docs.select("doc_id", "text").join(sample, "doc_id"), "toxicity_sample")
 
-    rows = texts.filter("part < 0.8").select("text", "toxic").mapInPandas(_count_words, "word string, toxic int, n long")
-    counts = rows.groupBy("word").agg(*[F.sum(F.when(F.col("toxic") == side, F.col("n")).otherwise(0)).alias(f"n{side}") for side in (0, 1)])
-    comparison = Comparison.fit({row.word: (row.n0, row.n1) for row in counts.toPandas().itertuples()})
+    rows = texts.filter("part < 0.8").select("text", "toxic").mapInPandas(_count_grams, "gram string, toxic int, n long")
+    by_class = [F.sum(F.when(F.col("toxic") == side, F.col("n")).otherwise(0)).alias(f"n{side}") for side in (0, 1)]
+    counts = rows.groupBy("gram").agg(*by_class).toPandas()
+    comparison = Comparison.fit(dict(zip(counts["gram"], zip(counts["n0"].tolist(), counts["n1"].tolist(), strict=True), strict=True)))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, float] = {}
