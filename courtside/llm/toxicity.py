@@ -207,7 +207,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     draw = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.when(F.col("toxic") == 1, max_labelled / sizes[1]).otherwise(max_labelled / sizes[0])
     sample = labels.withColumn("part", draw / share).filter("part < 1")
-    texts = staged(docs.select("doc_id", "text").join(sample, "doc_id"), "toxicity_sample")
+    sample = staged(sample, "toxicity_labels")  # about 2 * max_labelled ids, few enough to send to every task
+    texts = staged(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "toxicity_sample")
 
     rows = texts.filter("part < 0.8").select("text", "toxic").mapInPandas(_count_grams, "gram string, toxic int, n long")
     by_class = [F.sum(F.when(F.col("toxic") == side, F.col("n")).otherwise(0)).alias(f"n{side}") for side in (0, 1)]
