@@ -112,18 +112,20 @@ class Network:
             kept.append((before, past[:, 2 * n :], gates, new))
         return states, kept
 
-    def log_probabilities(self, states: np.ndarray) -> np.ndarray:
-        scores = states.reshape(-1, UNITS) @ self.weights["out"] + self.weights["bias"]
-        scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    def odds(self, states: np.ndarray) -> np.ndarray:
+        """Each class's share of the next token, not yet divided by the sum. States
+        lie between -1 and 1, so these can't overflow."""
+        scores = states.reshape(-1, UNITS) @ self.weights["out"]
+        scores += self.weights["bias"]
+        return np.exp(scores, out=scores)
 
     def gradients(self, tokens: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
         """Mean gradients over a window, and the state at its end."""
         w, n, size = self.weights, UNITS, targets.size
         states, kept = self.forward(tokens, state)
-        error = np.exp(self.log_probabilities(states))
-        error[np.arange(size), targets.ravel()] -= 1
-        error /= size
+        error = self.odds(states)
+        error /= size * error.sum(axis=1, keepdims=True)
+        error[np.arange(size), targets.ravel()] -= np.float32(1 / size)
         out = {"out": states.reshape(-1, n).T @ error, "bias": error.sum(axis=0), "state": np.zeros_like(w["state"])}
         to_state = (error @ w["out"].T).reshape(states.shape)
         to_inputs, later = np.empty((*tokens.shape, 3 * n), np.float32), 0
@@ -186,7 +188,9 @@ class Network:
         for start in range(0, steps, WINDOW):
             states, _ = self.forward(tokens[start : start + WINDOW], state)
             state, window = states[-1], targets[start : start + WINDOW]
-            found[start : start + WINDOW] = self.log_probabilities(states)[np.arange(window.size), window.ravel()].reshape(window.shape)
+            odds = self.odds(states)
+            chosen = np.log(odds[np.arange(window.size), window.ravel()]) - np.log(odds.sum(axis=1))
+            found[start : start + WINDOW] = chosen.reshape(window.shape)
         scores = np.empty(len(texts))
         for row, (_, _, own) in enumerate(streams):
             if own:
