@@ -38,7 +38,7 @@ ORDER = 7
 PASSAGE = 4
 CLEAR = 2.0
 DISCOUNT = 0.95
-MAX_LABELLED = 2000
+MAX_LABELLED = 1200
 THRESHOLD = 0.7
 CACHED_WORDS = 400_000
 
@@ -212,8 +212,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
 
     rows = texts.filter("part < 0.8").select("text", "toxic").mapInPandas(_count_grams, "gram string, toxic int, n long")
     by_class = [F.sum(F.when(F.col("toxic") == side, F.col("n")).otherwise(0)).alias(f"n{side}") for side in (0, 1)]
-    counts = rows.groupBy("gram").agg(*by_class).toPandas()
-    comparison = Comparison.fit(dict(zip(counts["gram"], zip(counts["n0"].tolist(), counts["n1"].tolist(), strict=True), strict=True)))
+    counts = rows.groupBy("gram").agg(*by_class)
+    comparison = Comparison.fit({gram: (n0, n1) for gram, n0, n1 in counts.toPandas().itertuples(index=False)})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, float] = {}
