@@ -30,6 +30,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from courtside.llm.tables import read_table, staged
 
@@ -138,7 +139,7 @@ def sketch_similarity(a: bytes, b: bytes) -> float:
     return float(shared.sum() / union)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([sketch_similarity(x, y) for x, y in zip(a, b, strict=True)], dtype="float64")
 

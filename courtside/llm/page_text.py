@@ -93,7 +93,7 @@ def tokens(page: str | None) -> list[Token]:
             within = [p[0] for p in path]
             skipped = (bool(path) and path[-1][2]) or name in BOILERPLATE or (name == "header" and "article" not in within)
             skipped |= name not in ("html", "body", "article", "main") and not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", named))
-            path.append((name, f"{name}.{named}" if named and not re.search(r"\d", named) else name, skipped))
+            path.append((name, f"{name}.{named}" if named and not re.search(r"\d\d", named) else name, skipped))
             add(f"<{path[-1][1]}>")
     if at < len(page):
         add("#", page[at:])

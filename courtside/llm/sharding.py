@@ -2,11 +2,11 @@
 
 Rows are ordered by a hash of their text, which shuffles a corpus while equal
 texts stay side by side. A sample, in which a row's chance follows its size,
-gives the quantiles at which the order is cut into ranges. The ranges' true
-sizes are then summed; a range is subdivided into cells so that no cell
-holds more than a small part of a shard, and a cell that one repeated text
-overfills is divided again by document. Neighbouring cells fill one shard after
-another. Equal texts thus share a shard unless they outgrow their cell.
+gives the quantiles at which the order is cut into ranges. Ranges are subdivided
+into cells by text, so that a cell holds a small part of a shard, and a repeated
+text that would overfill its cell is divided by document. The cells' true sizes
+are then summed, and neighbouring cells fill one shard after another. Equal texts
+thus share a shard unless they outgrow a cell.
 
 Only sums for each cell go through windows over all of them, and a row's place in its
 shard is its rank in the cell plus what lies before the cell, so no task sorts
@@ -61,13 +61,13 @@ def shard(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     most = max(1, total // (shards * CELLS_PER_SHARD))
     by_part = [name["_range"], name["_part"]]
     overfull = (
-        ranged.groupBy(*by_part).agg(F.sum("size").alias("_bytes"), F.count(F.lit(1)).alias("_rows"))
+        ranged.groupBy("text_key").agg(F.sum("size").alias("_bytes"), F.count(F.lit(1)).alias("_rows"))
         .withColumn("_pieces", F.greatest(F.ceil(F.col("_bytes") / most), F.ceil(F.col("_rows") / ROWS_PER_CELL)).cast("int"))
-        .filter("_pieces > 1").select(*by_part, "_pieces")
+        .filter("_pieces > 1").select("text_key", "_pieces")
     )
-    overfull = staged(overfull, "overfull_cells")
-    share = F.coalesce(F.pmod(F.xxhash64(F.lit("share"), "doc_id"), F.col("_pieces")), F.lit(0)).cast("int")
-    celled = ranged.join(F.broadcast(overfull), by_part, "left").withColumn(name["_share"], share).drop("_pieces")
+    overfull = staged(overfull, "repeated_texts")  # each has its part of the bytes or rows, so there are few
+    share = F.coalesce(F.pmod(F.xxhash64(F.lit("share"), "doc_id"), F.col("_pieces")) + 1, F.lit(0)).cast("int")
+    celled = ranged.join(F.broadcast(overfull), "text_key", "left").withColumn(name["_share"], share).drop("_pieces")
 
     cell = [*by_part, name["_share"]]
     cells = celled.groupBy(*cell).agg(F.sum("size").alias("_bytes"), F.count(F.lit(1)).alias("_rows"))
