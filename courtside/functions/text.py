@@ -24,7 +24,7 @@ def int_text(c: ColumnOrName) -> Column:
 
     ``' 14'`` reads as 14; ``'14.0'``, ``'N/A'``, ``''`` and NULL give NULL.
     """
-    return F.trim(_col(c)).try_cast("int")
+    return F.when(_col(c).rlike("^ *[+-]?[0-9]+ *$"), F.trim(_col(c)).try_cast("int"))
 
 
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"

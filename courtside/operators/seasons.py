@@ -102,8 +102,13 @@ def per36_stats(played: DataFrame) -> DataFrame:
 def percentile_ranks(averages: DataFrame) -> DataFrame:
     """Each player's points per game as a percent rank within the season."""
     a = averages.filter(F.col("season").isNotNull() & F.col("ppg").isNotNull())
-    w = Window.partitionBy("season").orderBy("ppg")
-    return a.select("season", "player_id", "ppg", F.percent_rank().over(w).alias("pct_rank"))
+    # Players are counted by average first, so only distinct averages meet in a window.
+    same = a.groupBy("season", "ppg").agg(F.count(F.lit(1)).alias("_same"))
+    season = Window.partitionBy("season")
+    below = F.sum("_same").over(season.orderBy("ppg")) - F.col("_same")
+    others = F.sum("_same").over(season) - 1
+    ranks = same.select("season", "ppg", F.when(others > 0, below / others).otherwise(0.0).alias("pct_rank"))
+    return a.join(ranks, ["season", "ppg"]).select("season", "player_id", "ppg", "pct_rank")
 
 
 def team_leaders_season(played: DataFrame) -> DataFrame:

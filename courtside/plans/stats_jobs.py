@@ -14,7 +14,7 @@ from courtside.operators import results as R
 from courtside.operators import seasons as S
 from courtside.operators import sequences as SEQ
 from courtside.operators.games import typed_games
-from courtside.operators.report import LATEST_REPORT_COLUMNS, latest_game_report, leader_counts
+from courtside.operators.report import LATEST_REPORT_COLUMNS, REPORT_SCHEMA, latest_game_report, leader_counts
 from courtside.operators.lines import final_game_lines, played_lines
 from courtside.operators.stats import flat_stat_lines
 from courtside.plans.outputs import run_dir
@@ -261,7 +261,7 @@ def latest_game_report_job(spark: SparkSession, tables_dir: str, out_dir: str |
     t = Tables(spark, tables_dir)
     out = out_dir or os.path.join(run_dir(spark, "latest_game_report"), "report")
     latest_game_report(t.games, t.stat_lines, t.teams).write.mode("overwrite").partitionBy("season").parquet(out)
-    return spark.read.parquet(out).select(*LATEST_REPORT_COLUMNS)
+    return spark.read.schema(REPORT_SCHEMA).parquet(out).select(*LATEST_REPORT_COLUMNS)
 
 
 def team_efficiency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
