@@ -12,8 +12,9 @@ Texts that agree in all rows of a band meet in a bucket. Buckets are never
 expanded into pairs: each member is compared with the bucket's lowest and
 highest id only, so thousands of copies cost thousands of comparisons. The
 comparison takes the texts' sketches of the smallest run hashes, which are exact
-for up to SKETCH runs and within about two hundredths beyond. Similar pairs are
-links; documents that links connect form a class, named by its lowest id.
+for up to SKETCH runs and an estimate beyond. Where an estimate lies within
+MARGIN of the threshold, all runs of both texts are compared instead. Similar pairs
+are links; documents that links connect form a class, named by its lowest id.
 
 A pair at the threshold of 0.8 shares no bucket in about 1 of 5,000 cases, less
 often when more alike. Case and white space don't count. Texts of under five
@@ -40,6 +41,8 @@ BANDS, ROWS = 16, 4
 COORDINATES = BANDS * ROWS
 DARTS = COORDINATES * (np.log(COORDINATES) + 4)
 SKETCH = 400
+MARGIN = 0.1  # five standard deviations of an estimate at the threshold
+SIEVE = 1 << 18
 TOGETHER = 300_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -104,11 +107,8 @@ def band_keys(darts: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    def marked(ids: list[int], units: list[np.ndarray]) -> pd.DataFrame:
-        sketches = [np.sort((own >> np.uint64(32)).astype("<u4"))[:SKETCH].tobytes() for own in units]
-        return pd.DataFrame({"doc_id": ids, "bands": list(band_keys(signatures(units))), "sketch": sketches})
-
+def _units(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Ids and weight units of the texts that have words, about TOGETHER units at a time."""
     for batch in batches:
         ids, units, size = [], [], 0
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
@@ -118,10 +118,21 @@ def _mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 units.append(own)
                 size += len(own)
             if size > TOGETHER:
-                yield marked(ids, units)
+                yield ids, units
                 ids, units, size = [], [], 0
         if ids:
-            yield marked(ids, units)
+            yield ids, units
+
+
+def _mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for ids, units in _units(batches):
+        sketches = [np.sort((own >> np.uint64(32)).astype("<u4"))[:SKETCH].tobytes() for own in units]
+        yield pd.DataFrame({"doc_id": ids, "bands": list(band_keys(signatures(units))), "sketch": sketches})
+
+
+def _all_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for ids, units in _units(batches):
+        yield pd.DataFrame({"doc_id": ids, "units": [own.view(np.int64) for own in units]})
 
 
 def sketch_similarity(a: bytes, b: bytes) -> float:
@@ -163,16 +174,42 @@ def connected(links: DataFrame) -> DataFrame:
             return names.select(F.col("a").alias("doc_id"), F.col("name").alias("class_id"))
 
 
+def paired(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``rows`` whose doc_id may be in ``pairs``: a sieve of at most SIEVE
+    numbers goes to every task, so that a join shuffles few of the others."""
+    slot = lambda doc_id: F.pmod(F.xxhash64(doc_id), F.lit(SIEVE))
+    sieve = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot(F.col("id")).alias("_slot")).distinct()
+    return rows.join(F.broadcast(sieve), slot(rows["doc_id"]) == sieve["_slot"], "left_semi")
+
+
+def with_both(pairs: DataFrame, rows: DataFrame, value: str) -> DataFrame:
+    """``pairs`` with ``value`` of either document as ``value_a`` and ``value_b``."""
+    side = lambda name: rows.select(F.col("doc_id").alias(name), F.col(value).alias(f"{value}_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
 def similar_pairs(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) between documents, enough to connect each class."""
-    marks = staged(docs.select("doc_id", "text").mapInPandas(_mark, "doc_id long, bands array<long>, sketch binary"), "duplicate_marks")
+    texts = docs.select("doc_id", "text")
+    marks = staged(texts.mapInPandas(_mark, "doc_id long, bands array<long>, sketch binary"), "duplicate_marks")
     members = marks.select("doc_id", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")).filter("lowest < highest")
     met = members.join(buckets, "band").select(F.col("doc_id").alias("a"), F.explode(F.array("lowest", "highest")).alias("b"))
     pairs = met.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    side = lambda name: marks.select(F.col("doc_id").alias(name), F.col("sketch").alias(f"sketch_{name}"))
-    compared = staged(pairs, "duplicate_pairs").join(side("a"), "a").join(side("b"), "b")
-    return compared.filter(_similarity("sketch_a", "sketch_b") >= similarity).select("a", "b")
+
+    pairs = staged(pairs, "duplicate_pairs")
+    compared = with_both(pairs, paired(marks.select("doc_id", "sketch"), pairs), "sketch").select(
+        "a", "b",
+        _similarity("sketch_a", "sketch_b").alias("similarity"),
+        (F.greatest(F.octet_length("sketch_a"), F.octet_length("sketch_b")) == 4 * SKETCH).alias("estimated"),
+    )
+    compared = staged(compared, "duplicate_similarities")
+    unclear = F.col("estimated") & (F.abs(F.col("similarity") - similarity) < MARGIN)
+    close = compared.filter(unclear).select("a", "b")
+    units = staged(paired(texts, close).mapInPandas(_all_units, "doc_id long, units array<long>"), "duplicate_units")
+    shared = F.size(F.array_intersect("units_a", "units_b"))
+    alike = shared / (F.size("units_a") + F.size("units_b") - shared) >= similarity
+    return compared.filter(~unclear & (F.col("similarity") >= similarity)).select("a", "b").union(with_both(close, units, "units").filter(alike).select("a", "b"))
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

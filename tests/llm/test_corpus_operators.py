@@ -183,6 +183,16 @@ def test_near_duplicates(spark, docs, nothing):
     assert near_duplicates.keep_one_of_each(nothing).count() == 0
 
 
+def test_long_texts_are_compared_in_full_at_the_threshold(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(12):  # texts of 900 runs: 800 shared ones make 0.8, one less doesn't
+        words, shared = sentence(rng, 904).split(), 804 - i % 2
+        rows += [(i, " ".join(words)), (100 + i, " ".join([*words[:shared], *sentence(rng, 904 - shared).split()]))]
+    classes = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in classes} == {i + n: i for i in range(0, 12, 2) for n in (0, 100)}
+
+
 def test_sketch_similarity():
     rng = np.random.default_rng(4)
     both, a, b = (np.unique(rng.integers(0, 2**32, n, dtype=np.uint32)) for n in (4000, 500, 500))
