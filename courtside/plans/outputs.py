@@ -38,11 +38,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet and return a DataFrame reading it back.
+    """Write ``df`` as Parquet to a new folder and return a DataFrame reading it back.
 
     Cuts the lineage: later actions (previews, a CSV copy, the caller's own
     collect) read the written table instead of recomputing the plan, and a
     lost executor does not force a recomputation from the raw inputs.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

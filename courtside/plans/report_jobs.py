@@ -79,7 +79,8 @@ def build_report(spark: SparkSession, games: DataFrame, lines: DataFrame, out_di
     """Report from flat games and lines: box scores and the report are stored
     as Parquet under ``out_dir`` (so previews and the CSV copy read them
     instead of recomputing), and the report is written as one ``;``-separated
-    CSV file with a header in ``out_dir/csv``, replacing earlier output."""
+    CSV file with a header in ``out_dir/csv``. Earlier output is never
+    replaced: ``out_dir`` must not hold any."""
     games_by_team = team_games(games, teams)
     box = materialize(box_score(lines, teams), os.path.join(out_dir, "box_score"))
     report = materialize(merge_report(games_by_team, box), os.path.join(out_dir, "report"))

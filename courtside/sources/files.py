@@ -94,19 +94,19 @@ def read_stats(spark: SparkSession, path: str, multi_line: bool = False) -> Data
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """Land records as JSON Lines, replacing earlier output."""
-    df.write.mode("overwrite").json(path)
+    """Land records as JSON Lines to a new folder."""
+    df.write.mode("errorifexists").json(path)
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ";", single_file: bool = True) -> None:
-    """Write with a header line, replacing earlier output.
+    """Write with a header line to a new folder.
 
     ``single_file`` funnels the rows into one part file through a final
     one-partition exchange, so everything upstream still runs in parallel;
     turn it off for large outputs.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    out.write.mode("errorifexists").option("header", True).option("sep", sep).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ";") -> DataFrame:
