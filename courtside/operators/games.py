@@ -21,11 +21,11 @@ def filter_teams(df: DataFrame, teams: TeamSelection, column: str = "team_id") -
 
     A literal list becomes an ``IN`` predicate that Parquet scans can push
     down. A DataFrame of ``team_id``s (for ids resolved from data) becomes a
-    broadcast semi join: a team list is a dimension of a few dozen rows.
+    semi join, which Spark broadcasts when it finds the list small.
     """
     if isinstance(teams, DataFrame):
         ids = teams.select(F.col("team_id").alias("_team")).distinct()
-        return df.join(F.broadcast(ids), F.col(column) == F.col("_team"), "left_semi")
+        return df.join(ids, F.col(column) == F.col("_team"), "left_semi")
     return df.filter(F.col(column).isin([int(t) for t in teams]))
 
 
@@ -167,11 +167,8 @@ def select_games(games: DataFrame, teams: TeamSelection = DEFAULT_TEAMS,
     either side. ``games`` is the landed games table."""
     cur = current_game_facts(games).filter(F.col("season").isin([int(s) for s in seasons]))
     if isinstance(teams, DataFrame):
-        ids = F.broadcast(teams.select(F.col("team_id").alias("_team")).distinct())
-        picked = cur.join(
-            ids, (F.col("home_team_id") == F.col("_team")) | (F.col("visitor_team_id") == F.col("_team")),
-            "left_semi",
-        )
+        sides = cur.withColumn("team_id", F.explode(F.array("home_team_id", "visitor_team_id")))
+        picked = filter_teams(sides, teams).dropDuplicates(["game_id"])
     else:
         t = [int(x) for x in teams]
         picked = cur.filter(F.col("home_team_id").isin(t) | F.col("visitor_team_id").isin(t))

@@ -13,12 +13,12 @@ from courtside.operators import quality as Q
 from courtside.operators import results as R
 from courtside.operators import seasons as S
 from courtside.operators import sequences as SEQ
-from courtside.operators.games import typed_games
-from courtside.operators.report import LATEST_REPORT_COLUMNS, REPORT_SCHEMA, latest_game_report, leader_counts
+from courtside.operators.games import current_game_facts, typed_games
+from courtside.operators.report import LATEST_REPORT_COLUMNS, REPORT_SCHEMA, leader_counts, report_from_current
 from courtside.operators.lines import final_game_lines, played_lines
-from courtside.operators.stats import flat_stat_lines
-from courtside.plans.outputs import run_dir
-from courtside.plans.warehouse import merge_latest
+from courtside.operators.stats import current_stat_lines, flat_stat_lines
+from courtside.plans.outputs import materialize, run_dir
+from courtside.plans.warehouse import merge_latest, read_latest
 from courtside.sources.tables import STAT_METRICS, Tables
 
 
@@ -245,13 +245,20 @@ def _landed_stat_lines(stat_lines: DataFrame) -> DataFrame:
 def latest_games_job(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge landed game versions into the games table keyed by game id."""
     target = table_dir or os.path.join(run_dir(spark, "latest_games"), "games")
-    return merge_latest(spark, target, typed_games(Tables(spark, tables_dir).games), "game_id")
+    merge_latest(spark, target, typed_games(Tables(spark, tables_dir).games), "game_id")
+    return read_latest(spark, target, "game_id")
 
 
 def latest_stat_lines_job(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge landed stat-line versions into the stat-line table keyed by stat id."""
     target = table_dir or os.path.join(run_dir(spark, "latest_stat_lines"), "stat_lines")
-    return merge_latest(spark, target, _landed_stat_lines(Tables(spark, tables_dir).stat_lines), "stat_id")
+    merge_latest(spark, target, _landed_stat_lines(Tables(spark, tables_dir).stat_lines), "stat_id")
+    return read_latest(spark, target, "stat_id")
+
+
+def _stored_current_lines(t: Tables) -> DataFrame:
+    """Current stat lines with the report's metrics, picked and written once."""
+    return materialize(current_stat_lines(t.stat_lines, BOX), run_dir(t.stat_lines.sparkSession, "current_lines"))
 
 
 def latest_game_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -260,7 +267,7 @@ def latest_game_report_job(spark: SparkSession, tables_dir: str, out_dir: str |
     output); returns the stored table."""
     t = Tables(spark, tables_dir)
     out = out_dir or os.path.join(run_dir(spark, "latest_game_report"), "report")
-    latest_game_report(t.games, t.stat_lines, t.teams).write.mode("overwrite").partitionBy("season").parquet(out)
+    report_from_current(current_game_facts(t.games), _stored_current_lines(t), t.teams).write.mode("overwrite").partitionBy("season").parquet(out)
     return spark.read.schema(REPORT_SCHEMA).parquet(out).select(*LATEST_REPORT_COLUMNS)
 
 
@@ -273,4 +280,4 @@ def team_efficiency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leader_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team-games each player led his team in, per season and metric."""
     t = Tables(spark, tables_dir)
-    return leader_counts(t.games, t.stat_lines, t.teams)
+    return leader_counts(current_game_facts(t.games), _stored_current_lines(t), t.teams)
