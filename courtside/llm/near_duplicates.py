@@ -8,10 +8,15 @@ at, which takes about as many steps as the text has words. Two signatures
 agree in a coordinate with the probability of the texts' weighted Jaccard
 similarity.
 
-Texts that agree in all rows of a band meet in a bucket. Buckets are never
-expanded into pairs: each member is compared with the bucket's lowest and
-highest id only, so thousands of copies cost thousands of comparisons. The
-comparison takes the texts' sketches of the smallest run hashes, which are exact
+Texts that agree in all rows of a band meet in a bucket. Of equal texts only the
+one of lowest id goes there. Each member is first compared with the bucket's
+lowest and highest id, which joins most classes at little cost. Then all members
+that are still in different classes are held against each other, in blocks: from
+the sizes and parity bits of two texts follows how alike they can be at most, and
+who may reach the threshold is compared. Where a text has many such partners, it
+takes the lowest ids first and more in each further round, until none is left out.
+
+The comparison takes the texts' sketches of the smallest run hashes, which are exact
 for up to SKETCH runs and an estimate beyond. Where an estimate lies within
 MARGIN of the threshold, all runs of both texts are compared instead. Similar pairs
 are links; documents that links connect form a class, named by its lowest id.
@@ -24,8 +29,9 @@ that share a doc_id are one document. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -43,6 +49,10 @@ DARTS = COORDINATES * (np.log(COORDINATES) + 4)
 SKETCH = 400
 MARGIN = 0.1  # five standard deviations of an estimate at the threshold
 SIEVE = 1 << 18
+PARITY_BITS = 2048
+BLOCK = 256
+PACK = 2000
+PARTNERS = 8
 TOGETHER = 300_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -107,6 +117,15 @@ def band_keys(darts: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parity_bits(units: np.ndarray) -> bytes:
+    """For each of PARITY_BITS slots, whether an odd number of units falls in it.
+
+    Two texts differ in at least as many units as their parity bits do.
+    """
+    slots = (units % np.uint64(PARITY_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(slots, minlength=PARITY_BITS).astype(np.uint8) & 1).tobytes()
+
+
 def _units(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
     """Ids and weight units of the texts that have words, about TOGETHER units at a time."""
     for batch in batches:
@@ -127,7 +146,14 @@ def _units(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[int], list[np
 def _mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for ids, units in _units(batches):
         sketches = [np.sort((own >> np.uint64(32)).astype("<u4"))[:SKETCH].tobytes() for own in units]
-        yield pd.DataFrame({"doc_id": ids, "bands": list(band_keys(signatures(units))), "sketch": sketches})
+        yield pd.DataFrame({
+            "doc_id": ids,
+            "same": [hashlib.blake2b(np.sort(own).tobytes(), digest_size=16).digest() for own in units],
+            "bands": list(band_keys(signatures(units))),
+            "sketch": sketches,
+            "size": list(map(len, units)),
+            "parity": list(map(parity_bits, units)),
+        })
 
 
 def _all_units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -188,16 +214,8 @@ def with_both(pairs: DataFrame, rows: DataFrame, value: str) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b")
 
 
-def similar_pairs(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) between documents, enough to connect each class."""
-    texts = docs.select("doc_id", "text")
-    marks = staged(texts.mapInPandas(_mark, "doc_id long, bands array<long>, sketch binary"), "duplicate_marks")
-    members = marks.select("doc_id", F.explode("bands").alias("band"))
-    buckets = members.groupBy("band").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")).filter("lowest < highest")
-    met = members.join(buckets, "band").select(F.col("doc_id").alias("a"), F.explode(F.array("lowest", "highest")).alias("b"))
-    pairs = met.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-    pairs = staged(pairs, "duplicate_pairs")
+def similar_pairs(texts: DataFrame, marks: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of the ``pairs`` (a, b) that are similar."""
     compared = with_both(pairs, paired(marks.select("doc_id", "sketch"), pairs), "sketch").select(
         "a", "b",
         _similarity("sketch_a", "sketch_b").alias("similarity"),
@@ -212,9 +230,82 @@ def similar_pairs(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     return compared.filter(~unclear & (F.col("similarity") >= similarity)).select("a", "b").union(with_both(close, units, "units").filter(alike).select("a", "b"))
 
 
+def _candidates(similarity: float, partners: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Pairs of different classes, within each two blocks of a bucket, that may be similar:
+    for each text at most ``partners`` of lowest id, and whether it has ``more``."""
+
+    def candidates(pack: pd.DataFrame) -> pd.DataFrame:
+        pack = pack.sort_values(["band", "first", "second", "doc_id"])
+        doc_id, class_id, size, block = (pack[name].to_numpy() for name in ("doc_id", "class_id", "size", "block"))
+        parity = np.frombuffer(b"".join(pack["parity"]), np.uint64).reshape(len(pack), -1)
+        keys = pack[["band", "first", "second"]].to_numpy()
+        starts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1), [True])))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))]
+        for start, end in zip(starts[:-1], starts[1:], strict=True):
+            one = two = np.arange(start, end)
+            if keys[start, 1] != keys[start, 2]:
+                one, two = one[block[one] == keys[start, 1]], two[block[two] == keys[start, 2]]
+            x, y = np.nonzero(class_id[one][:, None] != class_id[two])
+            x, y = one[x], two[y]
+            if one is two:
+                x, y = x[y < x], y[y < x]
+            most = (size[x] + size[y]) * (1 - similarity) / (1 + similarity) + 1e-6  # units that similar texts differ in
+            near = np.abs(size[x] - size[y]) <= most
+            x, y, most = x[near], y[near], most[near]
+            near = np.bitwise_count(parity[x] ^ parity[y]).sum(axis=1) <= most
+            x, y = x[near], y[near]
+            nth = np.arange(len(x)) - np.searchsorted(x, x)
+            taken = nth < partners
+            found.append((doc_id[x[taken]], doc_id[y[taken]], (np.bincount(x, minlength=end) > partners)[x[taken]]))
+        a, b, more = map(np.concatenate, zip(*found, strict=True))
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "more": more})
+
+    return candidates
+
+
+def open_pairs(marks: DataFrame, members: DataFrame, classes: DataFrame, similarity: float, partners: int) -> DataFrame:
+    """(a, b, more) of texts that share a bucket and may be similar, but are in different classes."""
+    named = members.join(classes, "doc_id", "left").select("band", "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    named = staged(named, "duplicate_members")
+    buckets = named.groupBy("band").agg(F.min("class_id").alias("lowest"), F.max("class_id").alias("highest"), F.count(F.lit(1)).alias("n"))
+    buckets = staged(buckets.filter("lowest < highest").select("band", F.ceil(F.col("n") / BLOCK).alias("blocks"), "n"), "duplicate_buckets")
+    packs = (buckets.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0) // PACK + 1
+
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    rows = named.join(buckets, "band").select("band", "doc_id", "class_id", "blocks", block.alias("block"))
+    rows = rows.join(marks.select("doc_id", "size", "parity"), "doc_id")
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    rows = rows.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
+    packed = rows.groupBy(F.pmod(F.xxhash64("band", "first", "second"), F.lit(packs)).alias("pack"))
+    pairs = packed.applyInPandas(_candidates(similarity, partners), "a long, b long, more boolean")
+    return pairs.filter("a != b").groupBy("a", "b").agg(F.max("more").alias("more"))
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) of the documents that have near duplicates."""
-    return connected(similar_pairs(docs, similarity))
+    texts = docs.select("doc_id", "text")
+    schema = "doc_id long, same binary, bands array<long>, sketch binary, size long, parity binary"
+    marks = staged(texts.mapInPandas(_mark, schema), "duplicate_marks")
+    originals = marks.groupBy("same").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("same", "a")
+    copies = staged(marks.select("same", F.col("doc_id").alias("b")).join(originals, "same").filter("a != b"), "duplicate_copies")
+    again = copies.select("same", F.col("b").alias("doc_id"))
+
+    members = marks.select("same", "doc_id", "bands").join(again, ["same", "doc_id"], "left_anti").select("doc_id", F.explode("bands").alias("band"))
+    buckets = members.groupBy("band").agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest")).filter("lowest < highest")
+    members = staged(members.join(buckets, "band"), "duplicate_members")
+    met = members.select(F.col("doc_id").alias("a"), F.explode(F.array("lowest", "highest")).alias("b"))
+    pairs = met.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = copies.select("a", "b").union(similar_pairs(texts, marks, staged(pairs, "duplicate_pairs"), similarity))
+
+    partners = PARTNERS
+    while True:
+        classes = connected(links)
+        pairs = staged(open_pairs(marks, members.select("band", "doc_id"), classes, similarity, partners), "duplicate_pairs")
+        found = staged(similar_pairs(texts, marks, pairs.select("a", "b"), similarity), "duplicate_found")
+        links = classes.select(F.col("class_id").alias("a"), F.col("doc_id").alias("b")).union(found)
+        if pairs.filter("more").isEmpty():
+            return classes if found.isEmpty() else connected(links)
+        partners *= 8
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

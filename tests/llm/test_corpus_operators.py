@@ -193,6 +193,22 @@ def test_long_texts_are_compared_in_full_at_the_threshold(spark):
     assert {r.doc_id: r.class_id for r in classes} == {i + n: i for i in range(0, 12, 2) for n in (0, 100)}
 
 
+def test_similar_pairs_within_a_family_that_shares_a_passage(spark):
+    rng = random.Random(9)
+    passage, texts = sentence(rng, 261), []
+    for _ in range(150):  # 300 runs each: pairs share 270, which makes 0.82, all others 257, which makes 0.75
+        pair = f"{passage} {sentence(rng, 13)}"
+        texts += [f"{pair} {sentence(rng, 30)}" for _ in range(2)]
+    rng.shuffle(texts)
+    units = [set(near_duplicates.weight_units(t).tolist()) for t in texts]
+    alike = lambda a, b: len(a & b) >= 0.8 * len(a | b)
+    want = {i: j for j in range(300) for i in range(j, 300) if i != j and alike(units[i], units[j])}
+    want |= {j: j for j in want.values()}
+    assert len(want) == 300
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(table).collect()} == want
+
+
 def test_sketch_similarity():
     rng = np.random.default_rng(4)
     both, a, b = (np.unique(rng.integers(0, 2**32, n, dtype=np.uint32)) for n in (4000, 500, 500))
