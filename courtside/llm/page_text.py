@@ -4,14 +4,15 @@ Pages of one host come from few templates. Their token streams are aligned one
 after another into a union-free regular expression: tokens that agree stay, texts
 that differ become slots, groups in a row become repeated, and groups that only
 some pages have become optional. What varies is content and what stays the same
-is template, so the element that holds most of the varying text is the host's
-main region; elements that name themselves as menus, adverts, forms, comments and
-the like never count.
+is template, so the host's main region is its article or main element if that
+holds most of the varying text, and else the smallest element that holds all of it;
+elements that name themselves as menus, adverts, forms, comments and the like never
+count.
 
 A wrapper is inferred from about WRAPPER_PAGES pages of each host, chosen by a
 hash of page_id, so no host gathers in one task however large it is. It is then
 applied to every page. A page in which the region is missing or empty is taken
-by itself: its region is the element with most text.
+by itself: its region is found in the same way from all its text.
 
 Text keeps its order and loses nothing but markup: blocks are trimmed, white
 space within them becomes one space, and two line breaks join them. NULL and
@@ -44,6 +45,8 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold other blocks; only these can be a page's main region.
 CONTAINERS = set("html head body main article section div header footer nav aside form table tbody ul ol dl center fieldset".split())
+#: Containers that are part of a text, so that none of them is all of it.
+PARTS = set("table tbody ul ol dl".split())
 BOILERPLATE = set("head nav footer aside form button menu dialog".split())
 BOILERPLATE_NAMES = set(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
@@ -63,6 +66,7 @@ class Token:
     varies: bool = False
     repeated: bool = False
     optional: bool = False
+    weight: int = 0  # characters of all texts that the token stands for
 
 
 def tokens(page: str | None) -> list[Token]:
@@ -72,7 +76,7 @@ def tokens(page: str | None) -> list[Token]:
     path: list[tuple[str, str, bool]] = []  # open containers: tag, label, whether it or one around it is boilerplate
 
     def add(label: str, text: str = "") -> None:
-        found.append(Token(label, tuple(p[1] for p in path), text, bool(path) and path[-1][2]))
+        found.append(Token(label, tuple(p[1] for p in path), text, bool(path) and path[-1][2], weight=len(text.strip())))
 
     at = 0
     for tag in TAG.finditer(page):
@@ -112,6 +116,7 @@ def folded(page: list[Token]) -> list[Token]:
             if all(a.label == b.label for a, b in zip(last, before, strict=True)):
                 for a, b in zip(before, last, strict=True):
                     a.repeated = True
+                    a.weight += b.weight
                     if a.label == "#":
                         a.varies |= b.varies or a.text != b.text
                         a.text = max(a.text, b.text, key=len)
@@ -130,6 +135,7 @@ def aligned(wrapper: list[Token], page: list[Token]) -> list[Token]:
                 own.varies |= own.label == "#" and (other.varies or own.text != other.text)
                 own.text = max(own.text, other.text, key=len)
                 own.repeated |= other.repeated
+                own.weight += other.weight
                 out.append(own)
         else:
             for token in [*wrapper[a:b], *page[c:d]]:
@@ -153,19 +159,21 @@ def expression(wrapper: list[Token]) -> str:
 
 
 def main_region(page: list[Token]) -> tuple[str, ...]:
-    """The path of the smallest container that holds most of the varying text (of all text, if none varies)."""
-    texts = [t for t in page if t.label == "#" and not t.skipped]
+    """The path of the article or main element, if it holds most of the varying text, or
+    else of the smallest container that holds all of it (of all text, if none varies)."""
+    texts = [t for t in page if t.label == "#" and not t.skipped and t.weight]
     texts = [t for t in texts if t.varies] or texts
-    region: tuple[str, ...] = ()
-    while True:
-        inside: dict[tuple[str, ...], int] = defaultdict(int)
-        for t in texts:
-            if t.path[: len(region)] == region:
-                inside[t.path[: len(region) + 1]] += len(t.text.strip())
-        best = max(inside, key=inside.get, default=region)
-        if len(best) == len(region) or inside[best] <= MAIN_SHARE * sum(inside.values()):
-            return region
-        region = best
+    inside: dict[tuple[str, ...], int] = defaultdict(int)
+    for t in texts:
+        for depth in range(len(t.path) + 1):
+            inside[t.path[:depth]] += t.weight
+    for path in sorted(inside, key=len):
+        if path and path[-1].split(".")[0] in ("article", "main") and inside[path] > MAIN_SHARE * inside[()]:
+            return path
+    region = max((path for path, weight in inside.items() if weight == inside[()]), key=len, default=())
+    while region and region[-1].split(".")[0] in PARTS:
+        region = region[:-1]
+    return region
 
 
 def region_text(page: list[Token], region: tuple[str, ...]) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from courtside.llm.page_text import expression, extract_text, host_wrappers, infer_wrapper
+from courtside.llm.page_text import expression, extract_text, host_wrappers, infer_wrapper, main_region, page_text
 from courtside.llm.tool_calls import link_tool_calls
 
 PAGE = """<html><head><title>{t}</title><style>p {{}}</style></head><body><div class="menu"><a>Home</a></div>
@@ -24,6 +24,20 @@ def test_main_region_without_naming_elements(spark):
     assert extract_text(pages.limit(0), host_wrappers(pages.limit(0))).count() == 0
 
 
+def test_text_beside_long_lists_tables_and_sections_is_kept():
+    for around in ("article", "div"):
+        for inner in ("<ul><li>{}</li></ul>", "<table><tr><td>{}</td></tr></table>", "<section><p>{}</p></section>", "<div><p>{}</p></div>"):
+            pages = [
+                f"<body><div class='menu'>Home</div><{around} class='c1'><h1>Title {i}</h1>" + "".join(f"<p>{i} {k} {'short ' * 9}</p>" for k in range(30))
+                + inner.format(f"{i} " + "long " * 900) + f"</{around}><div>Fixed words</div></body>"
+                for i in range(3)
+            ]
+            for region in (main_region(infer_wrapper(pages)), None):
+                text = page_text(pages[1], region)
+                assert text.startswith("Title 1\n\n1 0 short") and "1 29 short" in text and "1 long" in text and "Home" not in text
+            assert "Fixed" not in page_text(pages[1], main_region(infer_wrapper(pages)))
+
+
 def test_wrapper_expression():
     pages = ["<ul><li>a</li><li>b</li></ul><p>same</p>", "<ul><li>c</li></ul><p>same</p><h2>new</h2>"]
     assert expression(infer_wrapper(pages)) == "<ul><li>+#+</li>+</ul><p>same</p><h2>?new?</h2>?"
