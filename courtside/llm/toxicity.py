@@ -22,9 +22,8 @@ there is nothing to compare and every score is 0.
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,11 +33,11 @@ from pyspark.sql import functions as F
 
 from courtside.llm.tables import fold, free_name, read_table, staged
 
-ORDER = 7
+ORDER = 8
 PASSAGE = 4
 CLEAR = 2.0
 DISCOUNT = 0.95
-MAX_LABELLED = 1200
+MAX_LABELLED = 3000
 THRESHOLD = 0.7
 CACHED_WORDS = 400_000
 
@@ -53,26 +52,19 @@ def letter_grams(word: str) -> list[str]:
     return [spelled[max(0, end - ORDER) : end] for end in range(2, len(spelled) + 1)]
 
 
-def shared_probabilities(grams: Iterable[str]) -> dict[str, float]:
-    """Interpolated Kneser-Ney probability of each gram's last letter after the
+def shared_probabilities(grams: DataFrame) -> DataFrame:
+    """Interpolated Kneser-Ney probability ``p`` of each gram's last letter after the
     letters before it, by how many letters precede each ending in either class."""
-    by_length: dict[int, set[str]] = defaultdict(set)
-    for gram in grams:
-        by_length[len(gram)].add(gram)
-    preceded: Counter[str] = Counter()
-    for length in range(ORDER, 1, -1):
-        endings = Counter(gram[1:] for gram in by_length[length])
-        preceded.update(endings)
-        by_length[length - 1] |= endings.keys()
-    total, kinds = Counter(), Counter()
-    for ending, n in preceded.items():
-        total[ending[:-1]] += n
-        kinds[ending[:-1]] += 1
-    found = {"": 1 / max(1, kinds[""])}
-    for ending in sorted(preceded, key=len):
-        context, lower = ending[:-1], found[ending[1:]]
-        found[ending] = (max(preceded[ending] - DISCOUNT, 0.0) + DISCOUNT * kinds[context] * lower) / total[context]
-    return {gram: found[gram[1:]] for gram in grams}
+    endings = lambda start: F.transform(F.sequence(F.lit(start), F.length("gram") - 1), lambda i: F.expr("gram").substr(i + 1, F.length("gram")))
+    known = grams.select(F.explode(endings(0)).alias("known")).distinct().filter("length(known) > 1")
+    preceded = known.groupBy(F.expr("substring(known, 2)").alias("ending")).agg(F.count(F.lit(1)).alias("n"))
+    preceded = staged(preceded.withColumn("context", F.expr("left(ending, length(ending) - 1)")), "toxicity_endings")
+    contexts = preceded.groupBy("context").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
+    own, rest = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / F.col("total"), DISCOUNT * F.col("kinds") / F.col("total")
+    terms = preceded.join(contexts, "context").select("ending", F.struct(F.length("ending").alias("length"), own.alias("own"), rest.alias("rest")).alias("term"))
+    letters = preceded.filter("context = ''").count()
+    chains = grams.select("gram", F.explode(endings(1)).alias("ending")).join(terms, "ending").groupBy("gram").agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    return chains.select("gram", F.aggregate("terms", F.lit(1 / max(1, letters)), lambda lower, term: term["own"] + term["rest"] * lower).alias("p"))
 
 
 @dataclass
@@ -84,31 +76,22 @@ class Comparison:
     unseen: dict[str, float]
 
     @classmethod
-    def fit(cls, counts: dict[str, tuple[int, int]]) -> Comparison:
-        """counts: by letter gram, how often it stands in ordinary and in toxic texts."""
-        shared = shared_probabilities(counts)
-        total, kinds = (Counter(), Counter()), (Counter(), Counter())
-        for gram, by_class in counts.items():
-            for side in (0, 1):
-                if by_class[side]:
-                    total[side][gram[:-1]] += by_class[side]
-                    kinds[side][gram[:-1]] += 1
-
-        def left(side: int, context: str) -> float:
-            """What the discount leaves to the shared counts."""
-            seen = total[side][context]
-            return DISCOUNT * kinds[side][context] / seen if seen else 1.0
-
-        def own(side: int, gram: str) -> float:
-            seen = total[side][gram[:-1]]
-            return max(counts[gram][side] - DISCOUNT, 0.0) / seen if seen else 0.0
-
-        ratio = {
-            gram: math.log((own(1, gram) + left(1, gram[:-1]) * p) / (own(0, gram) + left(0, gram[:-1]) * p))
-            for gram, p in shared.items()
-        }
-        contexts = {gram[:-1] for gram in shared}
-        return cls(ratio, {context: math.log(left(1, context) / left(0, context)) for context in contexts})
+    def fit(cls, counts: DataFrame) -> Comparison:
+        """counts: by letter gram, how often it stands in ordinary (n0) and in toxic (n1) texts."""
+        counts = counts.withColumn("context", F.expr("left(gram, length(gram) - 1)"))
+        sums = [f(F.col(f"n{side}")).alias(f"{name}{side}") for side in (0, 1) for name, f in (("total", F.sum), ("kinds", lambda n: F.count_if(n > 0)))]
+        # what the discount leaves to the shared counts
+        left = {f"left{side}": F.when(F.col(f"total{side}") > 0, DISCOUNT * F.col(f"kinds{side}") / F.col(f"total{side}")).otherwise(1.0) for side in (0, 1)}
+        contexts = staged(counts.groupBy("context").agg(*sums).withColumns(left), "toxicity_contexts")
+
+        def likely(side: int) -> Column:
+            own = F.greatest(F.col(f"n{side}") - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"total{side}"), F.lit(1))
+            return own + F.col(f"left{side}") * F.col("p")
+
+        ratios = counts.join(contexts, "context").join(shared_probabilities(counts.select("gram")), "gram")
+        seen = ratios.select("gram", F.log(likely(1) / likely(0)).alias("ratio")).toArrow()
+        unseen = contexts.select("context", F.log(F.col("left1") / F.col("left0")).alias("ratio")).toArrow()
+        return cls(*(dict(zip(*(column.to_pylist() for column in table.columns), strict=True)) for table in (seen, unseen)))
 
     def word(self, word: str) -> float:
         seen, unseen, score = self.seen, self.unseen, 0.0
@@ -212,8 +195,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
 
     rows = texts.filter("part < 0.8").select("text", "toxic").mapInPandas(_count_grams, "gram string, toxic int, n long")
     by_class = [F.sum(F.when(F.col("toxic") == side, F.col("n")).otherwise(0)).alias(f"n{side}") for side in (0, 1)]
-    counts = rows.groupBy("gram").agg(*by_class)
-    comparison = Comparison.fit({gram: (n0, n1) for gram, n0, n1 in counts.toPandas().itertuples(index=False)})
+    comparison = Comparison.fit(staged(rows.groupBy("gram").agg(*by_class), "toxicity_grams"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, float] = {}

@@ -85,6 +85,23 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit_toxicity(table, table.filter("toxic = 0")) is None
 
 
+def test_toxicity_learns_expressions_of_single_texts(spark):
+    rng = random.Random(10)
+    rare = ["".join(rng.choices("bcdfghjkqwxz", k=7)) for _ in range(2400)]
+    table = spark.createDataFrame([(i, f"ka lo {rare[i // 2] if i % 2 else 'mi'}", i % 2) for i in range(4800)], "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table, table)
+    assert sum(f"^{word}" in model.comparison.seen for word in rare) >= 0.75 * len(rare)
+
+
+def test_letter_comparison_by_hand(spark):
+    counts = spark.createDataFrame([("^a", 2, 0), ("^b", 0, 1), ("^a$", 2, 0), ("^b$", 0, 1)], "gram string, n0 long, n1 long")
+    found = toxicity.Comparison.fit(counts)
+    assert found.unseen == pytest.approx({"^": np.log(0.95 / 0.475), "^a": np.log(1 / 0.475), "^b": np.log(0.95)})
+    # "a" and "b" follow one letter each, "$" two: 4 in all, of 3 kinds
+    a = (0.05 + 0.95 * 3 / 3) / 4
+    assert found.seen["^a"] == pytest.approx(np.log(0.95 * a / (1.05 / 2 + 0.475 * a)))
+
+
 def test_packing_is_exact_and_gapless(docs, nothing):
     from tokenizers import Tokenizer
 
