@@ -125,7 +125,7 @@ def subset_survivors(rows: DataFrame) -> DataFrame:
 
 
 def order_steps(spark: SparkSession) -> DataFrame:
-    """Each step of each order: the subset of filters applied before it and after it, the
+    """Each step of each order, numbered: the subset of filters applied before it and after it, the
     filter ``alone``, all ``others``, and what each subset's survivors add to the filter's
     removals over all orders (``shares``)."""
     n, rows = len(FILTERS), []
@@ -137,14 +137,16 @@ def order_steps(spark: SparkSession) -> DataFrame:
             shares = [(-1 if subset & alone else 1) * factorial(size) * factorial(n - 1 - size) for subset, size in sizes]
             rows.append(("".join(order), step, before, before | alone, alone, (SUBSETS - 1) & ~alone, shares))
             before |= alone
-    return spark.createDataFrame(rows, "filter_order string, step int, before int, after int, alone int, others int, shares array<long>")
+    schema = "number int, filter_order string, step int, before int, after int, alone int, others int, shares array<long>"
+    return spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], schema)
 
 
 def filter_audit(survivors: DataFrame) -> DataFrame:
     """One row for each part, order and step, from the survivors of all subsets."""
     n = lambda label, subset: F.get(label, F.col(subset) if isinstance(subset, str) else F.lit(subset))
     removed = lambda label: n(label, "before") - n(label, "after")
-    return survivors.crossJoin(F.broadcast(order_steps(survivors.sparkSession))).select(
+    numbered = survivors.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(factorial(len(FILTERS)) * len(FILTERS) - 1))))
+    return numbered.join(F.broadcast(order_steps(survivors.sparkSession)), "number").select(
         "part", "filter_order", "step",
         n("kept", "after").alias("kept"),
         removed("kept").alias("removed"),

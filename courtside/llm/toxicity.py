@@ -6,18 +6,22 @@ class has not seen is smoothed through lower-order continuation counts that
 both classes share, so a rare expression counts for a class only as far as
 that class' own texts bear it out, and an unknown one counts for neither.
 
-The difference of a text's toxic and ordinary log-likelihood is normalised by
-length in two ways, for its most toxic passage and for the whole text, and a
-logistic curve fitted on labelled texts turns both into one score. Every word of every text is scored; memory is one batch.
+A text's toxic and ordinary log-likelihood are compared by length: over the whole text,
+and, since a few insults make a long text toxic, over its most toxic passage and over the
+words that tell the classes apart. A logistic curve fitted on labelled texts turns these
+into one score. Every word of every text is scored; memory is one batch.
 
 The models are fitted on a bounded sample of the labelled texts (at most about
 ``max_labelled`` of each class, chosen by a hash of doc_id), so their tables
-have a size that does not follow the corpus, and are sent to every task.
+have a size that does not follow the corpus, and are sent to every task. A gram is one
+64-bit number with a byte for each letter (letters beyond Latin-1 share
+the 252 codes there are), and the tables are sorted arrays of these numbers.
 
 NULL and empty texts hold no words: their comparison is 0 and they get the
 score that the curve gives a text without evidence. Labels other than 0 and 1,
-and labels without a document, are left out. Without texts of both classes
-there is nothing to compare and every score is 0.
+and labels without a document, are left out. Rows that share a doc_id are each
+scored by their own text and learned from with the id's highest label. Without texts
+of both classes there is nothing to compare and every score is 0. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -36,93 +40,124 @@ from courtside.llm.tables import fold, free_name, read_table, staged
 ORDER = 8
 PASSAGE = 4
 CLEAR = 2.0
+INPUTS = 3
 DISCOUNT = 0.95
 MAX_LABELLED = 3000
 THRESHOLD = 0.7
 CACHED_WORDS = 400_000
+LETTER = np.uint64(8)  # bits
 
 
 def words_of(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def letter_grams(word: str) -> list[str]:
-    """The word's letters, its end included, each with up to ORDER - 1 letters before it."""
-    spelled = f"^{word}$"
-    return [spelled[max(0, end - ORDER) : end] for end in range(2, len(spelled) + 1)]
+def letter_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's letters, its end included, each with up to ORDER - 1 letters before it;
+    and the number of the word that each belongs to. The last letter is the lowest byte."""
+    spelled = np.frombuffer("".join([f"\2{word}\3" for word in words]).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    letters = np.where(spelled < 256, np.maximum(spelled, 1), 4 + spelled * np.uint64(2654435761) % 252)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    starts = np.cumsum(lengths) - lengths
+    before = np.arange(len(letters)) - np.repeat(starts, lengths)
+    grams = letters.copy()
+    for back in range(1, ORDER):
+        grams[back:] |= np.where(before[back:] >= back, letters[:-back] << (LETTER * np.uint64(back)), 0)
+    return grams[before > 0], np.repeat(np.arange(len(words)), lengths - 1)
+
+
+def last_letters(grams: np.ndarray, n: int) -> np.ndarray:
+    return grams & np.uint64((1 << (8 * n)) - 1)
+
+
+def shared_probabilities(grams: np.ndarray) -> np.ndarray:
+    """Interpolated Kneser-Ney probability of each gram's last letter after the letters
+    between its first and its last, by how many letters precede each ending in either class."""
+    lengths = sum((grams >> (LETTER * np.uint64(n)) > 0).astype(int) for n in range(ORDER))
+    preceded, known = {}, np.zeros(0, np.uint64)
+    for length in range(ORDER, 1, -1):  # known: all strings of this length
+        known = np.unique(np.concatenate((known, grams[lengths == length])))
+        preceded[length - 1] = np.unique(last_letters(known, length - 1), return_counts=True)
+        known = preceded[length - 1][0]
+    found = np.zeros(len(grams))
+    lower, p = np.zeros(1, np.uint64), np.array([1 / max(1, len(known))])
+    for length in range(1, ORDER):
+        endings, n = preceded[length]
+        _, context, kinds = np.unique(endings >> LETTER, return_inverse=True, return_counts=True)
+        total = np.bincount(context, n)[context]
+        p = np.maximum(n - DISCOUNT, 0) / total + DISCOUNT * kinds[context] / total * p[np.searchsorted(lower, last_letters(endings, length - 1))]
+        lower, whole = endings, lengths == length + 1
+        found[whole] = p[np.searchsorted(lower, last_letters(grams[whole], length))]
+    return found
 
 
-def shared_probabilities(grams: DataFrame) -> DataFrame:
-    """Interpolated Kneser-Ney probability ``p`` of each gram's last letter after the
-    letters before it, by how many letters precede each ending in either class."""
-    endings = lambda start: F.transform(F.sequence(F.lit(start), F.length("gram") - 1), lambda i: F.expr("gram").substr(i + 1, F.length("gram")))
-    known = grams.select(F.explode(endings(0)).alias("known")).distinct().filter("length(known) > 1")
-    preceded = known.groupBy(F.expr("substring(known, 2)").alias("ending")).agg(F.count(F.lit(1)).alias("n"))
-    preceded = staged(preceded.withColumn("context", F.expr("left(ending, length(ending) - 1)")), "toxicity_endings")
-    contexts = preceded.groupBy("context").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
-    own, rest = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / F.col("total"), DISCOUNT * F.col("kinds") / F.col("total")
-    terms = preceded.join(contexts, "context").select("ending", F.struct(F.length("ending").alias("length"), own.alias("own"), rest.alias("rest")).alias("term"))
-    letters = preceded.filter("context = ''").count()
-    chains = grams.select("gram", F.explode(endings(1)).alias("ending")).join(terms, "ending").groupBy("gram").agg(F.sort_array(F.collect_list("term")).alias("terms"))
-    return chains.select("gram", F.aggregate("terms", F.lit(1 / max(1, letters)), lambda lower, term: term["own"] + term["rest"] * lower).alias("p"))
+@dataclass
+class Table:
+    """Log ratios of toxic to ordinary probability, by sorted keys."""
+
+    keys: np.ndarray
+    ratios: np.ndarray
+
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """NaN where a key is not in the table."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.ratios[at], np.nan)
 
 
 @dataclass
 class Comparison:
-    """Log ratio of toxic to ordinary probability for each letter gram seen in
-    training, and for a letter not seen after a known context."""
+    """The ratios of each letter gram seen in training, and of a letter not seen after a known context."""
 
-    seen: dict[str, float]
-    unseen: dict[str, float]
+    seen: Table
+    unseen: Table
 
     @classmethod
-    def fit(cls, counts: DataFrame) -> Comparison:
-        """counts: by letter gram, how often it stands in ordinary (n0) and in toxic (n1) texts."""
-        counts = counts.withColumn("context", F.expr("left(gram, length(gram) - 1)"))
-        sums = [f(F.col(f"n{side}")).alias(f"{name}{side}") for side in (0, 1) for name, f in (("total", F.sum), ("kinds", lambda n: F.count_if(n > 0)))]
-        # what the discount leaves to the shared counts
-        left = {f"left{side}": F.when(F.col(f"total{side}") > 0, DISCOUNT * F.col(f"kinds{side}") / F.col(f"total{side}")).otherwise(1.0) for side in (0, 1)}
-        contexts = staged(counts.groupBy("context").agg(*sums).withColumns(left), "toxicity_contexts")
-
-        def likely(side: int) -> Column:
-            own = F.greatest(F.col(f"n{side}") - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"total{side}"), F.lit(1))
-            return own + F.col(f"left{side}") * F.col("p")
-
-        ratios = counts.join(contexts, "context").join(shared_probabilities(counts.select("gram")), "gram")
-        seen = ratios.select("gram", F.log(likely(1) / likely(0)).alias("ratio")).toArrow()
-        unseen = contexts.select("context", F.log(F.col("left1") / F.col("left0")).alias("ratio")).toArrow()
-        return cls(*(dict(zip(*(column.to_pylist() for column in table.columns), strict=True)) for table in (seen, unseen)))
-
-    def word(self, word: str) -> float:
-        seen, unseen, score = self.seen, self.unseen, 0.0
-        for gram in letter_grams(word):
-            value = seen.get(gram)
-            score += unseen.get(gram[:-1], 0.0) if value is None else value
-        return score
-
-
-def compare_text(model: Comparison, text: str | None, known: dict[str, float]) -> tuple[float, float]:
-    """How much likelier the text is as a toxic one, normalised by length: over
-    its highest PASSAGE words in a row, for each word; and what words that tell
-    the classes apart (by over CLEAR) add up to, for the square root of the
-    number of words. ``known`` keeps the scores of words met before."""
-    words = words_of(text)
-    if not words:
-        return 0.0, 0.0
-    scores = np.array(list(map(known.get, words)), dtype=float)
-    for i in np.flatnonzero(np.isnan(scores)):
-        scores[i] = score = model.word(words[i])
-        if len(known) < CACHED_WORDS:
-            known[words[i]] = score
-    upto = np.concatenate(([0.0], np.cumsum(scores)))
-    width = min(PASSAGE, len(words))
-    highest = (upto[width:] - upto[:-width]).max() / PASSAGE
-    return float(highest), float(np.maximum(scores - CLEAR, 0).sum() / np.sqrt(len(words)))
+    def fit(cls, grams: np.ndarray, counts: np.ndarray) -> Comparison:
+        """counts: how often each of the sorted grams stands in ordinary and in toxic texts (two rows)."""
+        contexts, context = np.unique(grams >> LETTER, return_inverse=True)
+        p, likely, left = shared_probabilities(grams), [], []
+        for n in counts:
+            total, kinds = np.bincount(context, n), np.bincount(context, n > 0)
+            left.append(np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0))  # what the discount leaves to the shared counts
+            likely.append(np.maximum(n - DISCOUNT, 0) / np.maximum(total, 1)[context] + left[-1][context] * p)
+        ratio = lambda pair: np.log(pair[1] / pair[0]).astype(np.float32)
+        return cls(Table(grams, ratio(likely)), Table(contexts, ratio(left)))
+
+    def words(self, words: list[str]) -> np.ndarray:
+        grams, word = letter_grams(words)
+        ratios = self.seen.look_up(grams)
+        new = np.isnan(ratios)
+        ratios[new] = np.nan_to_num(self.unseen.look_up(grams[new] >> LETTER))
+        return np.bincount(word, ratios, len(words))
+
+
+def compare_texts(model: Comparison, texts: list[str | None], known: dict[str, float]) -> np.ndarray:
+    """How much likelier each text is as a toxic one: for each word of its highest PASSAGE
+    words in a row; for each word of the whole text; and by the words that tell the classes
+    apart (by over CLEAR) alone, for the square root of the number of words, as which the
+    chance sum of other words grows. ``known`` keeps the scores of words met before."""
+    compared = np.zeros((len(texts), INPUTS))
+    for i, text in enumerate(texts):
+        words = words_of(text)
+        if not words:
+            continue
+        scores = list(map(known.get, words))
+        if None in scores:
+            new = list({word for word, score in zip(words, scores, strict=True) if score is None})
+            found = dict(zip(new, model.words(new).tolist(), strict=True))
+            scores = [found[word] if score is None else score for word, score in zip(words, scores, strict=True)]
+            if len(known) < CACHED_WORDS:
+                known |= found
+        upto = np.concatenate(([0.0], np.cumsum(scores)))
+        width = min(PASSAGE, len(words))
+        clear = np.maximum(np.array(scores) - CLEAR, 0).sum() / np.sqrt(len(words))
+        compared[i] = (upto[width:] - upto[:-width]).max() / PASSAGE, upto[-1] / len(words), clear
+    return compared
 
 
 @dataclass
 class Curve:
-    """Logistic regression on the two comparisons, each class weighing the same."""
+    """Logistic regression on the comparisons, each class weighing the same."""
 
     middle: np.ndarray
     spread: np.ndarray
@@ -131,8 +166,8 @@ class Curve:
     @classmethod
     def fit(cls, compared: np.ndarray, toxic: np.ndarray) -> Curve:
         weight = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (1 - toxic).sum())
-        curve = cls(compared.mean(axis=0), np.maximum(compared.std(axis=0), 1e-9), np.zeros(3))
-        x, rein = curve.inputs(compared), np.array([1e-6, 1e-3, 1e-3])
+        curve = cls(compared.mean(axis=0), np.maximum(compared.std(axis=0), 1e-9), np.zeros(1 + INPUTS))
+        x, rein = curve.inputs(compared), np.array([1e-6] + [1e-3] * INPUTS)
         for _ in range(50):
             p = curve(compared)
             slope = x.T @ (weight * (p - toxic)) + rein * curve.beta
@@ -159,8 +194,7 @@ class ToxicityModel:
         def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             known: dict[str, float] = {}
             for texts in batches:
-                compared = [compare_text(comparison, text, known) for text in texts]
-                yield pd.Series(curve(np.array(compared).reshape(-1, 2)), dtype="float64")
+                yield pd.Series(curve(compare_texts(comparison, list(texts), known)), dtype="float64")
 
         return score.asNondeterministic()  # a filter on the score must not score the texts again
 
@@ -168,14 +202,14 @@ class ToxicityModel:
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """How often each letter gram stands in texts of each class, a word counting once for each text."""
     for batch in batches:
-        for toxic in (0, 1):
-            words, grams = Counter(), Counter()
-            for text in batch["text"][batch["toxic"] == toxic]:
+        for toxic, texts in batch.groupby("toxic")["text"]:
+            words = Counter()
+            for text in texts:
                 words.update(set(words_of(text)))
-            for word, n in words.items():
-                for gram in letter_grams(word):
-                    grams[gram] += n
-            yield pd.DataFrame({"gram": list(grams), "toxic": toxic, "n": list(grams.values())})
+            grams, word = letter_grams(list(words))
+            own, at = np.unique(grams, return_inverse=True)
+            n = np.bincount(at, np.array(list(words.values()), float)[word], len(own)).astype(np.int64)
+            yield pd.DataFrame({"gram": own.view(np.int64), "toxic": toxic, "n": n})
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel | None:
@@ -188,28 +222,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     if len(sizes) < 2:
         return None
     draw = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    share = F.when(F.col("toxic") == 1, max_labelled / sizes[1]).otherwise(max_labelled / sizes[0])
+    share = F.when(F.col("toxic") == 1, min(1.0, max_labelled / sizes[1])).otherwise(min(1.0, max_labelled / sizes[0]))
     sample = labels.withColumn("part", draw / share).filter("part < 1")
     sample = staged(sample, "toxicity_labels")  # about 2 * max_labelled ids, few enough to send to every task
     texts = staged(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "toxicity_sample")
 
-    rows = texts.filter("part < 0.8").select("text", "toxic").mapInPandas(_count_grams, "gram string, toxic int, n long")
+    rows = texts.filter("part < 0.8").select("text", "toxic").mapInPandas(_count_grams, "gram long, toxic int, n long")
     by_class = [F.sum(F.when(F.col("toxic") == side, F.col("n")).otherwise(0)).alias(f"n{side}") for side in (0, 1)]
-    comparison = Comparison.fit(staged(rows.groupBy("gram").agg(*by_class), "toxicity_grams"))
+    counts = rows.groupBy("gram").agg(*by_class).toArrow()  # bounded like the sample
+    grams = counts["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    comparison = Comparison.fit(grams[order], np.stack([counts[f"n{side}"].to_numpy()[order] for side in (0, 1)]))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, float] = {}
         for batch in batches:
-            highest, summed = zip(*[compare_text(comparison, text, known) for text in batch["text"]], strict=True)
-            yield pd.DataFrame({"highest": highest, "summed": summed, "toxic": batch["toxic"]})
+            yield pd.DataFrame({"compared": list(compare_texts(comparison, list(batch["text"]), known)), "toxic": batch["toxic"]})
 
-    compared = texts.select("text", "toxic", "part").mapInPandas(compare, "highest double, summed double, toxic int")
+    compared = texts.select("text", "toxic", "part").mapInPandas(compare, "compared array<double>, toxic int")
     held = texts.filter("part >= 0.8").select("text", "toxic").mapInPandas(compare, compared.schema).toPandas()
     if held["toxic"].nunique() < 2:  # so few texts that all must serve twice
         held = compared.toPandas()
     if held["toxic"].nunique() < 2:
         return None
-    return ToxicityModel(comparison, Curve.fit(held[["highest", "summed"]].to_numpy(), held["toxic"].to_numpy()))
+    return ToxicityModel(comparison, Curve.fit(np.stack(held["compared"]), held["toxic"].to_numpy()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, name: str) -> DataFrame:

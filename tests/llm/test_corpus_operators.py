@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from courtside.llm import exact_top_k, language_model, mixing, near_duplicates, packing, quality_rules, sharding, toxicity
@@ -90,16 +91,64 @@ def test_toxicity_learns_expressions_of_single_texts(spark):
     rare = ["".join(rng.choices("bcdfghjkqwxz", k=7)) for _ in range(2400)]
     table = spark.createDataFrame([(i, f"ka lo {rare[i // 2] if i % 2 else 'mi'}", i % 2) for i in range(4800)], "doc_id long, text string, toxic int")
     model = toxicity.fit_toxicity(table, table)
-    assert sum(f"^{word}" in model.comparison.seen for word in rare) >= 0.75 * len(rare)
-
-
-def test_letter_comparison_by_hand(spark):
-    counts = spark.createDataFrame([("^a", 2, 0), ("^b", 0, 1), ("^a$", 2, 0), ("^b$", 0, 1)], "gram string, n0 long, n1 long")
-    found = toxicity.Comparison.fit(counts)
-    assert found.unseen == pytest.approx({"^": np.log(0.95 / 0.475), "^a": np.log(1 / 0.475), "^b": np.log(0.95)})
-    # "a" and "b" follow one letter each, "$" two: 4 in all, of 3 kinds
-    a = (0.05 + 0.95 * 3 / 3) / 4
-    assert found.seen["^a"] == pytest.approx(np.log(0.95 * a / (1.05 / 2 + 0.475 * a)))
+    whole_words = toxicity.letter_grams(rare)[0].reshape(len(rare), 8)[:, 6]  # at the last of seven letters
+    assert np.isin(whole_words, model.comparison.seen.keys).mean() >= 0.75
+
+
+def plain_ratio(word, counts):
+    """Toxic to ordinary log-likelihood of a word, from counts of text grams (ordinary, toxic)."""
+    known = {gram[i:] for gram in counts for i in range(len(gram))}
+    preceded = Counter(gram[1:] for gram in known if len(gram) > 1)
+    letters = sum(len(ending) == 1 for ending in preceded)
+
+    def shared(ending):
+        if not ending:
+            return 1 / letters
+        same = [n for other, n in preceded.items() if len(other) == len(ending) and other[:-1] == ending[:-1]]
+        return max(preceded[ending] - 0.95, 0) / sum(same) + 0.95 * len(same) / sum(same) * shared(ending[1:])
+
+    def likely(gram, side):
+        same = [n[side] for other, n in counts.items() if other[:-1] == gram[:-1]]
+        total = sum(same)
+        left = 0.95 * sum(n > 0 for n in same) / total if total else 1
+        own = max(counts[gram][side] - 0.95, 0) / total if total and gram in counts else 0
+        return own, left
+
+    ratio = 0
+    for end in range(2, len(word) + 3):
+        gram = f"^{word}$"[max(0, end - 8) : end]
+        (own0, left0), (own1, left1) = likely(gram, 0), likely(gram, 1)
+        p = shared(gram[1:]) if gram in counts else None
+        ratio += np.log(left1 / left0) if p is None else np.log((own1 + left1 * p) / (own0 + left0 * p))
+    return ratio
+
+
+def test_letter_comparison_equals_a_plain_one():
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choices("abcé", k=rng.randint(1, 10)))
+    texts = [({word() for _ in range(30)}, side) for side in (0, 1, 1, 0)]
+    counts = {}
+    for words, side in texts:
+        for w in words:
+            for end in range(2, len(w) + 3):
+                counts.setdefault(f"^{w}$"[max(0, end - 8) : end], [0, 0])[side] += 1
+    batch = pd.DataFrame([(" ".join(words), side) for words, side in texts], columns=["text", "toxic"])
+    rows = pd.concat(toxicity._count_grams([batch])).pivot_table(index="gram", columns="toxic", values="n", fill_value=0)
+    grams = rows.index.to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    model = toxicity.Comparison.fit(grams[order], rows.to_numpy().T[:, order])
+    words = [word() for _ in range(100)] + ["x", "漢字", "a"]
+    assert model.words(words) == pytest.approx([plain_ratio(w, counts) for w in words], abs=1e-4)
+
+
+def test_toxicity_of_no_documents_and_repeated_rows(spark):
+    rows = [(i % 50, "ka lo mi " + ("zgub" if i % 50 % 2 else "ra"), i % 50 % 2) for i in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert toxicity.fit_toxicity(table.limit(0), table) is None
+    assert toxicity.drop_toxic(table.limit(0), table).collect() == []
+    kept = toxicity.drop_toxic(table.withColumnRenamed("toxic", "toxicity"), table)
+    assert kept.columns == ["doc_id", "text", "toxicity"]
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(i % 50 for i in range(100) if i % 2 == 0)
 
 
 def test_packing_is_exact_and_gapless(docs, nothing):
