@@ -52,14 +52,15 @@ def minutes_to_seconds(c: ColumnOrName) -> Column:
     """Seconds played from the box-score minutes text.
 
     ``'MM:SS'`` gives MM*60+SS and a bare ``'MM'`` gives MM*60, so ``'00'``
-    and ``'0:00'`` give 0. Empty text, NULL and anything else give NULL.
+    and ``'0:00'`` give 0. Empty text, NULL, anything else, and more seconds
+    than an integer holds give NULL.
     """
     m = _col(c)
     clock = F.regexp_extract(m, r"^([0-9]+):([0-9]{2})$", 1)
     secs = F.regexp_extract(m, r"^([0-9]+):([0-9]{2})$", 2)
     return (
-        F.when(m.rlike(r"^[0-9]+:[0-9]{2}$"), clock.try_cast("int") * 60 + secs.try_cast("int"))
-        .when(m.rlike(r"^[0-9]+$"), m.try_cast("int") * 60)
+        F.when(m.rlike(r"^[0-9]+:[0-9]{2}$"), F.try_add(F.try_multiply(clock.try_cast("int"), F.lit(60)), secs.try_cast("int")))
+        .when(m.rlike(r"^[0-9]+$"), F.try_multiply(m.try_cast("int"), F.lit(60)))
     )
 
 

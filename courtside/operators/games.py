@@ -29,13 +29,14 @@ def filter_teams(df: DataFrame, teams: TeamSelection, column: str = "team_id") -
     return df.filter(F.col(column).isin([int(t) for t in teams]))
 
 
-def flatten_games(raw: DataFrame) -> DataFrame:
-    """Lift the nested home and visitor fields into flat columns.
+def flatten_games(raw: DataFrame, *keep: str) -> DataFrame:
+    """Lift the nested home and visitor fields into flat columns; further columns to ``keep`` come first.
 
     Team ids are their text read as integers after trimming spaces (other
     text gives NULL); names and scores stay exactly as stored.
     """
     return raw.select(
+        *keep,
         F.col("id").cast("bigint").alias("game_id"),
         int_text("home_team.id").alias("home_team_id"),
         F.col("home_team.full_name").alias("home_team_name"),
@@ -56,8 +57,8 @@ def side_view(games: DataFrame, side: str) -> DataFrame:
     )
 
 
-def both_sides(games: DataFrame) -> DataFrame:
-    """Both sides of every flat game row, produced in one pass over the scan
+def both_sides(games: DataFrame, *keep: str) -> DataFrame:
+    """Both sides of every flat game row, with further columns to ``keep``, produced in one pass over the scan
     (``inline`` of a two-element array) instead of two scans and a union."""
     def side(s: str) -> Column:
         return F.struct(
@@ -66,7 +67,7 @@ def both_sides(games: DataFrame) -> DataFrame:
             F.col(f"{s}_team_name").alias("team_name"),
             F.col(f"{s}_team_score").alias("team_score"),
         )
-    return games.select(F.inline(F.array(side("home"), side("visitor"))))
+    return games.select(*keep, F.inline(F.array(side("home"), side("visitor"))))
 
 
 def distinct_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

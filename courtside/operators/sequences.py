@@ -75,9 +75,12 @@ def career_milestones(played: DataFrame, step: int = 1000) -> DataFrame:
 
 
 def player_team_history(played: DataFrame) -> DataFrame:
-    """Stints: maximal runs of consecutive played lines for one team."""
-    w = Window.partitionBy("player_id").orderBy(*ORDER)
-    p = dated_played(played).filter(F.col("team_id").isNotNull())
+    """Stints: maximal runs of consecutive played lines for one team.
+
+    Lines without a readable game date come after all others.
+    """
+    w = Window.partitionBy("player_id").orderBy(F.col("game_date").asc_nulls_last(), *ORDER[1:])
+    p = played.filter(F.col("team_id").isNotNull())
     changed = F.coalesce(F.lag("team_id").over(w) != F.col("team_id"), F.lit(True)).cast("int")
     marked = p.select("player_id", "team_id", *ORDER, changed.alias("_c")).withColumn(
         "stint", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
@@ -90,11 +93,11 @@ def player_team_history(played: DataFrame) -> DataFrame:
     )
 
 
-def _seq_sql(body: str) -> str:
+def _seq_sql(body: str, lines: str = f"{date_sql('game.date')} IS NOT NULL") -> str:
     return (
         f"WITH {CURRENT_GAMES}, {CURRENT_LINES}, {PLAYED},\n"
         f"seq AS (SELECT id AS stat_id, player.id AS player_id, game.id AS game_id, team.id AS team_id, pts,\n"
-        f"        {date_sql('game.date')} AS game_date FROM played WHERE {date_sql('game.date')} IS NOT NULL)\n{body}"
+        f"        {date_sql('game.date')} AS game_date FROM played WHERE {lines})\n{body}"
     )
 
 
@@ -125,10 +128,10 @@ SELECT player_id, CAST(k * 1000 AS INTEGER) AS milestone, game_id, game_date FRO
 
 PLAYER_TEAM_HISTORY_SQL = _seq_sql("""
 , s AS (SELECT *, CASE WHEN lag(team_id) OVER w IS DISTINCT FROM team_id THEN 1 ELSE 0 END AS c FROM seq
-        WHERE team_id IS NOT NULL WINDOW w AS (PARTITION BY player_id ORDER BY game_date, game_id, stat_id)),
+        WINDOW w AS (PARTITION BY player_id ORDER BY game_date, game_id, stat_id)),
 t AS (SELECT *, sum(c) OVER (PARTITION BY player_id ORDER BY game_date, game_id, stat_id
                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stint FROM s)
 SELECT player_id, CAST(stint AS INTEGER) AS stint, any_value(team_id) AS team_id, min(game_date) AS first_date,
        max(game_date) AS last_date, count(*) AS games
 FROM t GROUP BY 1, 2
-""")
+""", "team.id IS NOT NULL")

@@ -9,12 +9,16 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courtside.operators.games import DEFAULT_TEAMS, TeamSelection, flatten_games, select_games, team_games
-from courtside.operators.report import GAME_REPORT_SQL, merge_report
+from courtside.functions.sql_text import int_sql
+from courtside.operators.games import DEFAULT_TEAMS, TeamSelection, both_sides, filter_teams, flatten_games, select_games, team_games
+from courtside.operators.report import GAME_REPORT_SQL, REPORT_COLUMNS, REPORT_TAIL_SQL, merge_report
 from courtside.operators.stats import (
+    K,
     box_score,
     flatten_stats,
     metric_leaders,
@@ -117,6 +121,26 @@ def report_read_back_job(spark: SparkSession, tables_dir: str, teams: TeamSelect
     return read_csv(spark, os.path.join(out, "csv"), REPORT)
 
 
+def box_score_csv_by_season_job(spark: SparkSession, tables_dir: str, teams: TeamSelection | None = None,
+                                seasons: Iterable[int] | None = None, out_dir: str | None = None) -> DataFrame:
+    """The report for any teams and seasons (all, if not given), as one
+    ``;``-separated CSV file with a header per season, in ``csv/year=YEAR`` folders
+    of the new folder ``out_dir``; returns the report.
+
+    Games without a season are a season of their own.
+    """
+    t = Tables(spark, tables_dir)
+    out = out_dir or run_dir(spark, "box_score_csv_by_season")
+    chosen = t.teams.select(F.col("id").alias("team_id")) if teams is None else teams
+    games = t.games if seasons is None else t.games.filter(F.col("season").isin([int(s) for s in seasons]))
+    sides = filter_teams(both_sides(flatten_games(games, "season"), "season"), chosen).distinct()
+    box = box_score(flatten_stats(t.stat_lines), chosen)
+    report = materialize(sides.join(box, K).select("season", *REPORT_COLUMNS), os.path.join(out, "report"))
+    by_season = report.withColumn("year", F.col("season")).repartition("year")  # one task, so one file, for each season
+    by_season.write.mode("errorifexists").partitionBy("year").option("header", True).option("sep", ";").csv(os.path.join(out, "csv"))
+    return report
+
+
 def _read_back(c: str) -> str:
     # A text value comes back from the CSV with outer spaces trimmed, and an
     # empty text comes back as NULL.
@@ -129,3 +153,15 @@ REPORT_READ_BACK_SQL = (
     + ", ".join(_read_back(f"best_at_{m}") for m in ("pts", "reb", "ast", "blk"))
     + f" FROM ({GAME_REPORT_SQL}) r"
 )
+
+# The report of all teams and seasons in DuckDB SQL.
+BOX_SCORE_CSV_BY_SEASON_SQL = f"""
+WITH sides AS (
+  SELECT season, id AS game_id, {int_sql('home_team.id')} AS team_id, home_team.full_name AS team_name, home_team_score AS score FROM games
+  UNION SELECT season, id, {int_sql('visitor_team.id')}, visitor_team.full_name, visitor_team_score FROM games),
+team_games AS (SELECT * FROM sides WHERE team_id IN (SELECT id FROM teams)),
+lines AS (
+  SELECT game.id AS game_id, team.id AS team_id, player.id AS player_id,
+         player.last_name AS player_last_name, player.first_name AS player_first_name, pts, reb, ast, blk
+  FROM stat_lines WHERE team.id IN (SELECT id FROM teams)),
+""" + REPORT_TAIL_SQL.format(name="concat_ws(' ', player_first_name, player_last_name)").replace("SELECT game_id, team_id, team_name,", "SELECT season, game_id, team_id, team_name,")

@@ -263,11 +263,10 @@ def _stored_current_lines(t: Tables) -> DataFrame:
 
 def latest_game_report_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The report for every team and finished game over current records,
-    written as a Parquet table partitioned by season (replacing earlier
-    output); returns the stored table."""
+    written as a new Parquet table partitioned by season; returns the stored table."""
     t = Tables(spark, tables_dir)
     out = out_dir or os.path.join(run_dir(spark, "latest_game_report"), "report")
-    report_from_current(current_game_facts(t.games), _stored_current_lines(t), t.teams).write.mode("overwrite").partitionBy("season").parquet(out)
+    report_from_current(current_game_facts(t.games), _stored_current_lines(t), t.teams).write.mode("errorifexists").partitionBy("season").parquet(out)
     return spark.read.schema(REPORT_SCHEMA).parquet(out).select(*LATEST_REPORT_COLUMNS)
 
 
