@@ -1,18 +1,22 @@
 """Main text of web pages, found by the wrappers that pages of a host share.
 
-Pages of one host come from few templates. Their token streams are aligned one
-after another into a union-free regular expression: tokens that agree stay, texts
-that differ become slots, groups in a row become repeated, and groups that only
-some pages have become optional. What varies is content and what stays the same
-is template, so the host's main region is its article or main element if that
-holds most of the varying text, and else the smallest element that holds all of it;
-elements that name themselves as menus, adverts, forms, comments and the like never
-count.
-
-A wrapper is inferred from about WRAPPER_PAGES pages of each host, chosen by a
+Pages of one host come from few templates, told apart by the containers that they
+are built of. The token streams of a template's pages are aligned one after another
+into a union-free regular expression: tokens that agree stay, texts that differ
+become slots, groups in a row become repeated, and groups that only some pages have
+become optional. What varies is content and what stays the same is template, so the
+main region is the article or main element if that holds most of the varying text,
+and else the smallest element that holds all of it; elements that name themselves as
+menus, adverts, forms, comments and the like never count. The wrapper's slots are
+what is extracted from the region: texts that all of its pages have word for word in
+the same place, like labels, are left out.
+
+A wrapper is inferred from about WRAPPER_PAGES pages of each template, chosen by a
 hash of page_id, so no host gathers in one task however large it is. It is then
-applied to every page. A page in which the region is missing or empty is taken
-by itself: its region is found in the same way from all its text.
+applied to every page. Pages of over LONGEST_PAGE characters form no wrappers, as
+aligning takes the square of their length. A page without a wrapper, or whose region
+holds less than half of what the page by itself would give, is taken by itself: its
+region is found in the same way from all its text.
 
 Text keeps its order and loses nothing but markup: blocks are trimmed, white
 space within them becomes one space, and two line breaks join them. NULL and
@@ -23,6 +27,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import defaultdict
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -34,11 +39,21 @@ from pyspark.sql import functions as F
 from courtside.llm.tables import read_table, staged
 
 WRAPPER_PAGES = 12
+LONGEST_PAGE = 100_000
+#: So many pages must have a text in the same place before it counts as the template's.
+TEMPLATE_PAGES = 6
 LONGEST_GROUP = 12
 MAIN_SHARE = 0.6
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|select|textarea)\b.*?(?:</\1\s*>|$)", re.S | re.I)
+HIDDEN = re.compile(
+    r"<!--.*?(?:-->|$)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*/>"
+    r"|<(script|style|noscript|template|svg|iframe|select|textarea)\b.*?(?:</\1\s*>|$)",
+    re.S | re.I,
+)
 TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>")
+CONTAINER_TAG = re.compile(
+    r"<(html|head|body|main|article|section|div|header|footer|nav|aside|form|table|center|fieldset)\b((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>", re.I
+)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 #: Elements whose text belongs together with what follows.
@@ -53,6 +68,17 @@ BOILERPLATE_NAMES = set(
     disclaimer footer form header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo
     promoted related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Words that a name like "comment-list" may add without meaning anything else.
+NEUTRAL_NAMES = set(
+    """area bar block bottom box col column container content group header inner item items left link links list main outer page
+    panel right row section site top wrap wrapper""".split()
+)
+
+
+def names_boilerplate(named: str) -> bool:
+    """Whether one of an element's names says that it is no part of an article: "ad-box" does, "ad-free" doesn't."""
+    parts = [set(filter(None, re.split(r"[^a-z]+", name))) for name in named.split()]
+    return any(words & BOILERPLATE_NAMES and words <= BOILERPLATE_NAMES | NEUTRAL_NAMES for words in parts)
 
 
 @dataclass
@@ -93,10 +119,10 @@ def tokens(page: str | None) -> list[Token]:
                 pass
             add(f"</{name}>")
         else:
-            named = " ".join(filter(None, (x for names in NAMES.findall(tag[3]) for x in names))).lower()
+            named = element_names(tag[3])
             within = [p[0] for p in path]
             skipped = (bool(path) and path[-1][2]) or name in BOILERPLATE or (name == "header" and "article" not in within)
-            skipped |= name not in ("html", "body", "article", "main") and not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", named))
+            skipped |= name not in ("html", "body", "article", "main") and names_boilerplate(named)
             path.append((name, f"{name}.{named}" if named and not re.search(r"\d\d", named) else name, skipped))
             add(f"<{path[-1][1]}>")
     if at < len(page):
@@ -176,7 +202,15 @@ def main_region(page: list[Token]) -> tuple[str, ...]:
     return region
 
 
-def region_text(page: list[Token], region: tuple[str, ...]) -> str:
+def template_texts(wrapper: list[Token], region: tuple[str, ...]) -> list[str]:
+    """Texts in the region that are no slots: all pages have them. None if the region has no slots."""
+    texts = [t for t in wrapper if t.label == "#" and not t.skipped and t.path[: len(region)] == region]
+    fixed = {" ".join(html.unescape(t.text).split()) for t in texts if not (t.varies or t.optional or t.repeated)}
+    return sorted(fixed) if any(t.varies for t in texts) else []
+
+
+def region_text(page: list[Token], region: tuple[str, ...], fixed: frozenset[str] = frozenset()) -> str:
+    """The region's blocks, but for those that are ``fixed`` texts of the template."""
     blocks, block = [], []
     for token in [*page, Token("</>", ())]:
         if token.label == "#":
@@ -187,13 +221,32 @@ def region_text(page: list[Token], region: tuple[str, ...]) -> str:
         elif token.label.strip("</>") not in INLINE:
             blocks.append(" ".join("".join(block).split()))
             block = []
-    return "\n\n".join(filter(None, blocks))
+    return "\n\n".join(block for block in blocks if block and block not in fixed)
 
 
-def page_text(page: str | None, region: tuple[str, ...] | None) -> str:
-    """The text of the main region, by the host's wrapper or else by the page itself."""
+def page_text(page: str | None, region: tuple[str, ...] | None, fixed: frozenset[str] = frozenset()) -> str:
+    """The text of the main region, by the template's wrapper or else by the page itself."""
     found = tokens(page)
-    return (region and region_text(found, region)) or region_text(found, main_region(found))
+    own = main_region(found)
+    if region is None:
+        return region_text(found, own)
+    text = region_text(found, region, fixed)
+    if region == own:
+        return text
+    alone = region_text(found, own, fixed)
+    return alone if 2 * len(text) < len(alone) else text
+
+
+def element_names(attributes: str) -> str:
+    """Its classes, id and role, in lower case."""
+    return " ".join(filter(None, (name for names in NAMES.findall(attributes) for name in names))).lower()
+
+
+def template(page: str | None) -> int:
+    """A number for the set of containers that a page is built of; digits in their names don't count."""
+    found = CONTAINER_TAG.findall(HIDDEN.sub(" ", page or ""))
+    labels = {re.sub(r"\d+", "", f"{tag.lower()} {element_names(attributes)}") for tag, attributes in found}
+    return zlib.crc32("\n".join(sorted(labels)).encode("utf-8", "replace"))
 
 
 def host(url: Column) -> Column:
@@ -201,30 +254,48 @@ def host(url: Column) -> Column:
 
 
 def _infer(pages: pd.DataFrame) -> pd.DataFrame:
-    ordered = pages.sort_values(["draw", "page_id"])
-    wrapper = infer_wrapper(list(ordered["html"]))
-    return pd.DataFrame({"host": [pages["host"].iloc[0]], "region": [list(main_region(wrapper))], "wrapper": [expression(wrapper)]})
+    texts = list(pages.sort_values(["draw", "page_id"])["html"])
+    wrapper = infer_wrapper(texts)
+    region = main_region(wrapper)
+    fixed = template_texts(wrapper, region) if len(texts) >= TEMPLATE_PAGES else []
+    return pages[["host", "template"]].head(1).assign(region=[list(region)], fixed=[fixed], wrapper=[expression(wrapper)])
+
+
+def with_templates(pages: DataFrame) -> DataFrame:
+    """``page_id, url, html`` with the host and the template of each page."""
+
+    @F.pandas_udf("long")
+    def number(pages: pd.Series) -> pd.Series:
+        return pd.Series([template(page) for page in pages], dtype="int64")
+
+    return pages.select("page_id", "url", "html", host(F.col("url")).alias("host"), number("html").alias("template"))
 
 
 def host_wrappers(pages: DataFrame, sample: int = WRAPPER_PAGES) -> DataFrame:
-    """The wrapper and the main region of each host (host, region, wrapper)."""
+    """The wrapper, its main region and fixed texts for each template of each host
+    (host, template, region, fixed, wrapper)."""
     draw = F.pmod(F.xxhash64(F.lit("wrapper"), "page_id"), F.lit(1_000_000)) / 1_000_000
-    drawn = pages.select("page_id", "html", host(F.col("url")).alias("host"), draw.alias("draw")).filter("html is not null")
-    sizes = staged(drawn.groupBy("host").agg(F.count(F.lit(1)).alias("n")), "host_sizes")
-    chosen = drawn.join(sizes, "host").filter(F.col("draw") * F.col("n") < sample)
-    return chosen.groupBy("host").applyInPandas(_infer, "host string, region array<string>, wrapper string")
+    usable = with_templates(pages.filter(F.length("html") <= LONGEST_PAGE)).select("page_id", "host", "template", draw.alias("draw"))
+    usable = staged(usable, "page_templates")
+    key = ["host", "template"]
+    sizes = usable.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    chosen = staged(usable.join(sizes, key).filter(F.col("draw") * F.col("n") < sample).drop("n"), "wrapper_pages")
+    texts = chosen.join(pages.select("page_id", "html"), "page_id")
+    return texts.groupBy(*key).applyInPandas(_infer, "host string, template long, region array<string>, fixed array<string>, wrapper string")
 
 
 def extract_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """(page_id, url, text) for each page."""
 
     @F.pandas_udf("string")
-    def text(pages: pd.Series, regions: pd.Series) -> pd.Series:
-        return pd.Series([page_text(page, None if r is None else tuple(r)) for page, r in zip(pages, regions, strict=True)], dtype="object")
-
-    rows = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
-    joined = rows.join(wrappers.select("host", "region"), "host", "left")
-    return joined.select("page_id", "url", text.asNondeterministic()("html", "region").alias("text"))
+    def text(pages: pd.Series, regions: pd.Series, fixed: pd.Series) -> pd.Series:
+        found = []
+        for page, region, texts in zip(pages, regions, fixed, strict=True):
+            found.append(page_text(page, None) if region is None else page_text(page, tuple(region), frozenset(texts)))
+        return pd.Series(found, dtype="object")
+
+    joined = with_templates(pages).join(wrappers.select("host", "template", "region", "fixed"), ["host", "template"], "left")
+    return joined.select("page_id", "url", text.asNondeterministic()("html", "region", "fixed").alias("text"))
 
 
 def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,6 +38,28 @@ def test_text_beside_long_lists_tables_and_sections_is_kept():
             assert "Fixed" not in page_text(pages[1], main_region(infer_wrapper(pages)))
 
 
+def test_nothing_is_lost_to_names_and_self_closing_elements():
+    page = "<article><p>a</p><svg width=1/><p>b</p><svg><text>drawn</text></svg><section class='ad-free notice-of-death'>c</section><div class='ad-box'>buy</div></article>"
+    assert page_text(page, None) == "a\n\nb\n\nc"
+    for name, part in {"comment-list": False, "site-nav": False, "sidebar left": False, "share2": False, "addition": True, "commented": True, "menu-of-the-day": True}.items():
+        assert page_text(f"<body><p>text</p><div class='{name}'>more</div></body>", None) == "text" + "\n\nmore" * part
+
+
+def test_rare_templates_and_fixed_texts(spark):
+    """One host with many news pages, one review in another template with a teaser where news have their text, and one huge page."""
+    news = "<body><div class='nav'>Home</div><div class='story'><span>Written by</span><h1>News {i}</h1><p>Text {i} of the news.</p><h4>Share your view</h4></div></body>"
+    review = "<body><div class='story'><p>Look here</p></div><div class='review'><h1>Review</h1>" + "<p>A long text on a film.</p>" * 9 + "</div></body>"
+    rows = [(i, "https://a.example/x", news.format(i=i)) for i in range(300)] + [(300, "https://a.example/x", review)]
+    rows += [(301, "https://a.example/x", news.format(i=7) + "<p>huge</p>" * 30_000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    wrappers = host_wrappers(pages).collect()
+    assert len(wrappers) == 2
+    found = {r.page_id: r.text for r in extract_text(pages, host_wrappers(pages)).collect()}
+    assert all(found[i] == f"News {i}\n\nText {i} of the news." for i in range(300))
+    assert found[300].count("A long text on a film.") == 9
+    assert "Text 7" in found[301] and found[301].count("huge") == 30_000
+
+
 def test_wrapper_expression():
     pages = ["<ul><li>a</li><li>b</li></ul><p>same</p>", "<ul><li>c</li></ul><p>same</p><h2>new</h2>"]
     assert expression(infer_wrapper(pages)) == "<ul><li>+#+</li>+</ul><p>same</p><h2>?new?</h2>?"
