@@ -44,7 +44,7 @@ INPUTS = 3
 DISCOUNT = 0.95
 MAX_LABELLED = 3000
 THRESHOLD = 0.7
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 LETTER = np.uint64(8)  # bits
 
 
