@@ -29,7 +29,7 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MOST_EPOCHS = 2
 MIN_QUALITY = 0.1
-BINS = 4096
+BINS = 1024
 
 
 def sampling_key(doc_id: Column, quality: Column) -> Column:
@@ -38,7 +38,9 @@ def sampling_key(doc_id: Column, quality: Column) -> Column:
 
 
 def key_bin(key: Column) -> Column:
-    return F.floor(BINS * (1 - F.exp(-key))).cast("long")
+    """BINS ranges of keys between each power of two and the next: whatever the
+    qualities are, no bin holds over 1 in 2,500 of a source's documents by chance."""
+    return F.floor(BINS * F.log2(key)).cast("long")
 
 
 def text_quality(text: Column, size: Column) -> Column:
@@ -112,12 +114,13 @@ def mix(docs: DataFrame, plan: DataFrame, doc_id: Column, quality: Column) -> Da
     often the mix takes the row. The plan has one row for each source and is
     sent to all tasks while Spark measures it as small enough."""
     name = free_name(docs, "mix")
-    plan = plan.select(F.col("source").alias("_plan_source"), F.struct("source_size", "target", "epochs", "last_bin", "last_key").alias("_plan"))
-    key = sampling_key(doc_id, quality)
-    once_more = (key_bin(key) < F.col("_plan.last_bin")) | ((key_bin(key) == F.col("_plan.last_bin")) & (key <= F.col("_plan.last_key")))
-    copies = F.col("_plan.epochs") + F.when(once_more, 1).otherwise(0)
-    joined = docs.join(plan, docs["source"].eqNullSafe(plan["_plan_source"]), "left")
-    return joined.select(*[docs[c] for c in docs.columns], F.struct("_plan.source_size", "_plan.target", copies.cast("int").alias("copies")).alias(name))
+    plan = plan.select(F.col("source").alias("of"), F.struct("source_size", "target", "epochs", "last_bin", "last_key").alias("plan"))
+    key, own = sampling_key(doc_id, quality), plan["plan"]
+    once_more = (key_bin(key) < own["last_bin"]) | ((key_bin(key) == own["last_bin"]) & (key <= own["last_key"]))
+    copies = (own["epochs"] + F.when(once_more, 1).otherwise(0)).cast("int")
+    mixed = F.struct(own["source_size"].alias("source_size"), own["target"].alias("target"), copies.alias("copies"))
+    joined = docs.join(plan, docs["source"].eqNullSafe(plan["of"]), "left")
+    return joined.select(*[docs[c] for c in docs.columns], mixed.alias(name))
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -130,9 +133,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it."""
     plan = staged(mixing_plan(measured(docs)), "mixing_plan")
     rows = mix(docs, plan, docs["doc_id"], text_quality(docs["text"], word_count(docs["text"])))
-    return rows.filter(F.col(rows.columns[-1])["copies"] > 0).select(
-        docs.columns + [F.explode(F.array_repeat(F.lit(True), F.col(rows.columns[-1])["copies"])).alias("_copy")]
-    ).drop("_copy")
+    copies = F.array_repeat(F.lit(True), F.col(rows.columns[-1])["copies"])
+    return rows.select(*docs.columns, F.explode(copies).alias(rows.columns[-1])).select(docs.columns)
 
 
 def mixing_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,6 +54,7 @@ BLOCK = 256
 PACK = 2000
 PARTNERS = 8
 TOGETHER = 300_000
+FREQUENT = 1000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -281,13 +282,27 @@ def open_pairs(marks: DataFrame, members: DataFrame, classes: DataFrame, similar
     return pairs.filter("a != b").groupBy("a", "b").agg(F.max("more").alias("more"))
 
 
+def copies_of_texts(marks: DataFrame) -> DataFrame:
+    """(same, a, b) for each document b whose text document a of lower id has too.
+
+    A text that makes up over 1 in FREQUENT of the repeated ones would gather in one
+    task; there are fewer than FREQUENT of these, so they go to the documents instead.
+    """
+    originals = marks.groupBy("same").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    originals = staged(originals, "duplicate_originals")
+    most = (originals.agg(F.sum("n")).first()[0] or 0) / FREQUENT
+    rows = marks.select("same", F.col("doc_id").alias("b"))
+    frequent = F.broadcast(originals.filter(F.col("n") > most).select("same", "a"))
+    rare = rows.join(frequent, "same", "left_anti").join(originals.filter(F.col("n") <= most).select("same", "a"), "same")
+    return rows.join(frequent, "same").unionByName(rare).filter("a != b").select("same", "a", "b")
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) of the documents that have near duplicates."""
     texts = docs.select("doc_id", "text")
     schema = "doc_id long, same binary, bands array<long>, sketch binary, size long, parity binary"
     marks = staged(texts.mapInPandas(_mark, schema), "duplicate_marks")
-    originals = marks.groupBy("same").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1").select("same", "a")
-    copies = staged(marks.select("same", F.col("doc_id").alias("b")).join(originals, "same").filter("a != b"), "duplicate_copies")
+    copies = staged(copies_of_texts(marks), "duplicate_copies")
     again = copies.select("same", F.col("b").alias("doc_id"))
 
     members = marks.select("same", "doc_id", "bands").join(again, ["same", "doc_id"], "left_anti").select("doc_id", F.explode("bands").alias("band"))
@@ -310,8 +325,8 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
 
 def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of ``docs`` without those that duplicate a document of lower id."""
-    repeated = duplicate_classes(docs, similarity).filter("doc_id != class_id").select(F.col("doc_id").alias("_repeated"))
-    return docs.join(staged(repeated, "duplicate_ids"), docs["doc_id"] == F.col("_repeated"), "left_anti")
+    repeated = staged(duplicate_classes(docs, similarity).filter("doc_id != class_id").select("doc_id"), "duplicate_ids")
+    return docs.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_anti")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

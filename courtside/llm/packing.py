@@ -60,8 +60,10 @@ class WordTokens:
 
     def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Ids of words not met before. A closing mark is a token of its own after
-        a letter, so such a word is put together from the word and the mark."""
-        closed = lambda word: word[-1:] in b".," and word.decode()[-2:-1].isalpha()
+        a letter, so such a word is put together from the word and the mark. What counts
+        is the letter as the tokenizer rewrites it: it may end in an accent, which is none."""
+        rewrite = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        closed = lambda word: word[-1:] in b".," and rewrite(word[:-1].decode())[-1:].isalpha()
         bare = {word: word[:-1] if closed(word) else word for word in words}
         new = [word for word in {*bare.values(), b".", b","} if word not in self.known]
         found = dict(zip(new, self.encode([word.decode() for word in new]), strict=True))

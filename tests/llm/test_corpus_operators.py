@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from courtside.llm import exact_top_k, language_model, mixing, near_duplicates, packing, quality_rules, sharding, toxicity
 
@@ -173,6 +174,14 @@ def test_packing_is_exact_and_gapless(docs, nothing):
     assert packing.packed_documents(nothing).count() == 0
 
 
+def test_ids_of_words_equal_those_of_whole_texts():
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("aéİßǅñ1٣e\u0301.,'- \n<|", k=12)) for _ in range(4000)] + ["İ.", "İstanbul, İ,", "a\u0307."]
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = packing.WordTokens(file.read())
+    assert list(words.ids(texts)) == words.encode(texts)
+
+
 def test_sequences_hold_the_ids(docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         pieces = packing.token_pieces(docs, file.read(), 64, with_ids=True)
@@ -214,10 +223,16 @@ def test_mix_reaches_targets(spark, nothing):
     assert mixing.mixed_documents(nothing).count() == 0
 
 
-def test_mixed_documents_keep_columns(docs):
-    mixed = mixing.mixed_documents(docs)
-    assert mixed.columns == docs.columns
-    assert mixed.count() > 0
+def test_results_keep_columns_of_any_name(docs):
+    named = docs.withColumns({name: F.lit(7) for name in ("_copy", "mix", "plan", "of", "_repeated", "same", "class_id")})
+    for rows in (mixing.mixed_documents(named), near_duplicates.keep_one_of_each(named)):
+        assert rows.columns == named.columns
+        assert {(r["_copy"], r["mix"], r["of"], r["_repeated"]) for r in rows.collect()} == {(7, 7, 7, 7)}
+
+
+def test_no_bin_holds_much_of_a_source(spark):
+    rows = spark.range(20_000).select(mixing.key_bin(mixing.sampling_key(F.col("id"), F.lit(0.1))).alias("bin"))
+    assert rows.groupBy("bin").count().agg(F.max("count")).first()[0] < 40
 
 
 def test_shards_are_even_and_gapless(spark):
@@ -236,6 +251,23 @@ def test_shards_are_even_and_gapless(spark):
     assert sharding.shard(spark.createDataFrame([], "doc_id long, size long, text_key long")).count() == 0
 
 
+def test_repeated_texts_stay_in_one_shard(spark):
+    rows = [(i, 20, i) for i in range(8000)]
+    for text in range(60):  # each up to a fifth of a shard
+        rows += [(10_000 * (text + 1) + i, 20, -text) for i in range(10 * (text % 20 + 1))]
+    table = spark.createDataFrame([(*row, "kept") for row in rows], "doc_id long, size long, text_key long, rank string")
+    found = sharding.shard(table)
+    assert found.columns == [*table.columns, "shard", "slot"]
+    found = found.collect()
+    homes, sizes = {}, {}
+    for r in found:
+        assert r["rank"] == "kept"
+        homes.setdefault(r.text_key, set()).add(r.shard)
+        sizes[r.shard] = sizes.get(r.shard, 0) + r.size
+    assert len(found) == len(rows) and all(len(own) == 1 for own in homes.values())
+    assert len(sizes) == 16 and max(sizes.values()) <= 1.06 * min(sizes.values())
+
+
 def test_near_duplicates(spark, docs, nothing):
     rng = random.Random(3)
     texts = [sentence(rng, 200) for _ in range(40)]
