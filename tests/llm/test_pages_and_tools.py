@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import json
+import random
+
+import pytest
 
 from courtside.llm.page_text import expression, extract_text, host_wrappers, infer_wrapper, main_region, page_text
-from courtside.llm.tool_calls import link_tool_calls
+from courtside.llm.tool_calls import call_steps, check_schema, fits, link_tool_calls
 
 PAGE = """<html><head><title>{t}</title><style>p {{}}</style></head><body><div class="menu"><a>Home</a></div>
 <div class="c1"><h2>{t}</h2>{body}</div><div class="comments"><p>Reader says so</p></div><div>Fixed words</div></body></html>"""
@@ -65,26 +68,55 @@ def test_wrapper_expression():
     assert expression(infer_wrapper(pages)) == "<ul><li>+#+</li>+</ul><p>same</p><h2>?new?</h2>?"
 
 
+CALLS = "conv_id long, turn long, call_id string, name string, arguments string"
+RESULTS = "conv_id long, turn long, call_id string, content string"
+
+
 def test_tool_calls(spark):
-    schemas = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}, "b": {"type": "string"}}}}
+    schemas = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"type": "integer"}, "b": {"type": ["string", "null"]}}}}
     calls = [
         (1, 1, "x", "add", '{"b": "$call:y", "a": 1}'), (1, 2, "y", "add", '{"a": 2}'), (1, 3, "z", "add", '{"a": "no"}'),
         (1, 4, "u", "other", "{}"), (1, 5, "c", "add", '{"a": 1, "b": "$call:c"}'), (1, 6, "n", "add", '{"a": 1}'),
-        (1, 7, "y", "add", '{"a": 9}'), (1, 8, "j", "add", "{"), (None, 1, None, "add", None), (1, 9, None, "add", '{"a": 1}'),
+        (1, 7, "y", "add", '{"a": 9, "b": null}'), (1, 8, "j", "add", "{"), (None, 1, None, "add", None), (1, 9, None, "add", '{"a": 1}'),
+        (None, 1, "x", "add", '{"a": 5}'), (1, 9, "m", "add", '{"a": 1, "b": "$call:absent"}'),
     ]
-    results = [(1, 9, i, "done") for i in "xyyzucj"] + [(2, 1, "x", "alone")]
-    linked = link_tool_calls(
-        spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string"),
-        spark.createDataFrame(results, "conv_id long, turn long, call_id string, content string"),
-        schemas,
-    ).collect()
-    found = {(r.conv_id, r.call_id): r for r in linked if r.call_id}
-    status = {key: (r.status, r.step) for key, r in found.items()}
-    assert status == {
-        (1, "x"): ("linked", 1), (1, "y"): ("linked", 0), (1, "z"): ("bad_arguments", 0), (1, "u"): ("unknown_tool", 0),
-        (1, "c"): ("not_ordered", None), (1, "n"): ("no_result", 0), (1, "j"): ("bad_arguments", 0), (2, "x"): ("no_call", None),
+    results = [(1, 9 + n, i, f"done {n}") for n, i in enumerate("xyyzucj")] + [(2, 1, "x", "alone"), (-1, 1, "x", "other"), (None, 3, None, "lost")]
+    linked = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, RESULTS), schemas).collect()
+    found = {(r.conv_id, r.call_id, r.nth): r for r in linked if r.call_id}
+    assert {key: (r.status, r.step) for key, r in found.items()} == {
+        (1, "x", 1): ("linked", 1), (1, "y", 1): ("linked", 0), (1, "y", 2): ("linked", 0), (1, "z", 1): ("bad_arguments", 0),
+        (1, "u", 1): ("unknown_tool", 0), (1, "c", 1): ("not_ordered", None), (1, "n", 1): ("no_result", 0), (1, "j", 1): ("bad_arguments", 0),
+        (1, "m", 1): ("not_ordered", None), (2, "x", 1): ("no_call", None), (-1, "x", 1): ("no_call", None), (None, "x", 1): ("no_result", 0),
     }
-    assert found[1, "x"].line == '{"arguments":{"a":1,"b":"$call:y"},"id":"x","name":"add","result":"done","step":1}'
-    assert (found[1, "y"].n_calls, found[1, "y"].n_results) == (2, 2)
-    assert json.loads(found[1, "y"].line)["arguments"] == {"a": 2}
-    assert len(linked) == len(found) + 2
+    assert found[1, "x", 1].line == '{"arguments":{"a":1,"b":"$call:y"},"id":"x","name":"add","result":"done 0","step":1}'
+    lines = [json.loads(found[1, "y", nth].line) for nth in (1, 2)]
+    assert [(line["arguments"]["a"], line["result"]) for line in lines] == [(2, "done 1"), (9, "done 2")]
+    assert sorted(r.status for r in linked if not r.call_id) == ["bad_arguments", "no_call", "no_result"]
+    assert link_tool_calls(spark.createDataFrame([], CALLS), spark.createDataFrame([], RESULTS), schemas).count() == 0
+
+
+def test_steps_equal_plain_ones(spark):
+    rng = random.Random(5)
+    needs = {f"a{i}": [f"a{i - 1}"] * (i > 0) for i in range(1000)}  # a chain
+    needs |= {f"b{i}": rng.sample([f"b{j}" for j in range(i)], min(i, rng.choice((0, 1, 1, 1, 2, 3)))) for i in range(60)}
+    needs |= {"c0": ["c2"], "c1": ["c0"], "c2": ["c1"], "d": ["c1"], "e": ["a9", "d"], "f": ["a999", "b59", "a5"], "g": ["f"]}
+    want = {}
+    for _ in needs:
+        new = {c: max((want[n] + 1 for n in own), default=0) for c, own in needs.items() if c not in want and all(n in want for n in own)}
+        want |= new
+        if not new:
+            break
+    rows = [("1", call, 1, json.dumps([f"$call:{n}" for n in own])) for call, own in needs.items()]
+    steps = call_steps(spark.createDataFrame(rows, "chat string, call_id string, nth int, arguments string")).collect()
+    assert len(steps) == len(want)
+    assert {r.call_id: r.step for r in steps} == want
+
+
+def test_schema_rules():
+    assert fits({"a": 1.0}, {"properties": {"a": {"type": "integer", "exclusiveMinimum": 0}}, "additionalProperties": False})
+    assert not fits({"b": 1}, {"properties": {}, "additionalProperties": False})
+    assert not fits("ab", {"type": ["string", "null"], "pattern": "^b"})
+    assert not fits(True, {"enum": [1, 2]})
+    assert not fits([1, 2], {"maxItems": 1})
+    with pytest.raises(ValueError, match="anyOf"):
+        check_schema({"properties": {"a": {"anyOf": []}}})
