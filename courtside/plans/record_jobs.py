@@ -7,13 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.operators import corrections, matchups, repair, similarity
+from courtside.operators import completion, corrections, matchups, repair, similarity
+from courtside.operators.draft import draft_value
 from courtside.operators.history import game_versions, validity_spans
 from courtside.operators.lines import played_lines
+from courtside.operators.record_book import record_book
 from courtside.operators.stats import METRICS, current_stat_lines
 from courtside.plans.outputs import materialize, run_dir
 from courtside.plans.warehouse import changes, read_current, replace_keys
-from courtside.sources.tables import Tables
+from courtside.sources.tables import STAT_METRICS, Tables
 
 
 def merge_history(spark: SparkSession, store_dir: str, games: DataFrame) -> None:
@@ -90,3 +92,25 @@ def similar_players_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     profiles = similarity.profiles(played_lines(t.stat_lines, t.games, METRICS))
     return similarity.similar_players(materialize(profiles, run_dir(spark, "player_profiles")))
+
+
+def fill_missing_metrics_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current stat lines to a new folder, with the missing numbers filled in that the
+    line's other numbers determine; returns one row per number filled in."""
+    lines = current_stat_lines(Tables(spark, tables_dir).stat_lines, ("min", *STAT_METRICS))
+    out = out_dir or run_dir(spark, "fill_missing_metrics")
+    completed = materialize(completion.complete_metrics(lines), os.path.join(out, "stat_lines"))
+    return completed.select("stat_id", F.inline("filled"))
+
+
+def record_book_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the single-game records of the league and of each team were broken."""
+    t = Tables(spark, tables_dir)
+    return record_book(played_lines(t.stat_lines, t.games, METRICS))
+
+
+def draft_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drafted players' career points against those expected of their draft number."""
+    t = Tables(spark, tables_dir)
+    points = played_lines(t.stat_lines, t.games, ("pts",)).groupBy("player_id").agg(F.sum("pts").alias("pts"))
+    return draft_value(t.players, materialize(points, run_dir(spark, "career_points")))
