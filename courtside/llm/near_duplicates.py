@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from courtside.llm.tables import read_table, staged
+from courtside.llm.tables import read_table, staged, staged_texts
 
 RUN = 5
 SIMILARITY = 0.8
@@ -225,7 +225,7 @@ def similar_pairs(texts: DataFrame, marks: DataFrame, pairs: DataFrame, similari
     compared = staged(compared, "duplicate_similarities")
     unclear = F.col("estimated") & (F.abs(F.col("similarity") - similarity) < MARGIN)
     close = compared.filter(unclear).select("a", "b")
-    units = staged(paired(texts, close).mapInPandas(_all_units, "doc_id long, units array<long>"), "duplicate_units")
+    units = staged_texts(paired(texts, close).mapInPandas(_all_units, "doc_id long, units array<long>"), "duplicate_units")
     shared = F.size(F.array_intersect("units_a", "units_b"))
     alike = shared / (F.size("units_a") + F.size("units_b") - shared) >= similarity
     return compared.filter(~unclear & (F.col("similarity") >= similarity)).select("a", "b").union(with_both(close, units, "units").filter(alike).select("a", "b"))
@@ -301,7 +301,7 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     """(doc_id, class_id) of the documents that have near duplicates."""
     texts = docs.select("doc_id", "text")
     schema = "doc_id long, same binary, bands array<long>, sketch binary, size long, parity binary"
-    marks = staged(texts.mapInPandas(_mark, schema), "duplicate_marks")
+    marks = staged_texts(texts.mapInPandas(_mark, schema), "duplicate_marks")
     copies = staged(copies_of_texts(marks), "duplicate_copies")
     again = copies.select("same", F.col("b").alias("doc_id"))
 

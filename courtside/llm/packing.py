@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtside.llm.tables import read_table, staged
+from courtside.llm.tables import read_table, staged, staged_texts
 
 CAPACITY = 2048
 END = np.zeros(1, "<u4").tobytes()
@@ -181,7 +181,7 @@ def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     """Each document's pieces and their places in the packed sequences."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         vocabulary = file.read()
-    return pack(staged(token_pieces(docs, vocabulary), "packing_pieces"))
+    return pack(staged_texts(token_pieces(docs, vocabulary), "packing_pieces"))
 
 
 def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,9 @@ from courtside.plans.outputs import materialize, run_dir
 #: ASCII white space; a word is a run of anything else.
 SPACES = r"\x20\x09-\x0D"
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+TEXTS_A_BATCH = 1000
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -20,6 +23,21 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return materialize(df, run_dir(df.sparkSession, job))
 
 
+def staged_texts(df: DataFrame, job: str) -> DataFrame:
+    """``staged`` for what Python makes of whole texts.
+
+    These are large rows: the usual 10,000 at a time take hundreds of megabytes in an
+    executor. Workers get TEXTS_A_BATCH at a time; the session's setting is restored afterwards.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(BATCH_ROWS)
+    conf.set(BATCH_ROWS, min(int(before), TEXTS_A_BATCH) if int(before) > 0 else TEXTS_A_BATCH)
+    try:
+        return staged(df, job)
+    finally:
+        conf.set(BATCH_ROWS, before)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {column.lower() for column in df.columns}
