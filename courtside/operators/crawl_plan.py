@@ -8,7 +8,7 @@ from pyspark.sql.window import Window
 
 from courtside.operators.games import current_game_facts
 from courtside.operators.quality import GAMES_WITHOUT_STATS_SQL, SCORE_RECONCILIATION_SQL, games_without_stats, score_reconciliation
-from courtside.sources.pages import MISSING_PAGES_SQL, _PAGES_SQL, missing_from_parsed
+from courtside.sources.pages import MISSING_PAGES_SQL, _PAGES_SQL, missing_keys, never_landed, request_key, with_requests
 
 GAMES_A_REQUEST = 100
 
@@ -29,12 +29,14 @@ def stat_requests(games: DataFrame, batch_size: int = GAMES_A_REQUEST) -> DataFr
 def next_crawl(parsed_pages: DataFrame, games: DataFrame, stat_lines: DataFrame, batch_size: int = GAMES_A_REQUEST) -> DataFrame:
     """Pages to fetch next: those that no crawl landed validly though one should have, and the
     stat lines of finished games that have none or whose points don't add up to the score."""
-    page = ["request", "cursor"]
-    landed = parsed_pages.filter("valid").select(page)
-    missing = missing_from_parsed(parsed_pages).select(page).join(landed, page, "left_anti")
+    page = ["request_key", "cursor"]
+    expected = missing_keys(parsed_pages).select(*page, F.lit(False).alias("landed"))
+    landed = parsed_pages.filter("valid AND request IS NOT NULL").select(request_key().alias("request_key"), "cursor", F.lit(True).alias("landed"))
+    missing = never_landed(expected.union(landed), *page)
     doubtful = games_without_stats(games, stat_lines).select("game_id").union(score_reconciliation(games, stat_lines).select("game_id")).distinct()
     with_season = current_game_facts(games).select("game_id", "season").join(doubtful, "game_id", "left_semi")
-    return missing.union(stat_requests(with_season, batch_size)).distinct()
+    requests = stat_requests(with_season, batch_size).withColumn("request_key", request_key()).join(missing, page, "left_anti")
+    return with_requests(missing, parsed_pages).select("request", "cursor").union(requests.select("request", "cursor"))
 
 
 NEXT_CRAWL_SQL = f"""
