@@ -7,7 +7,7 @@ windows only run over already-aggregated rows (one per player and season).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -156,19 +156,23 @@ def team_season_rollup(stat_lines: DataFrame, games: DataFrame) -> DataFrame:
     return r.select(level.alias("rollup_level"), "season", "team_id", "points", "line_count")
 
 
-def game_scores(played: DataFrame) -> DataFrame:
-    """The standard game-score productivity number of every played line.
+def score_tenths() -> Column:
+    """Ten times the standard game score of a stat line, as ``score_tenths``.
 
-    Computed exactly in tenths with integer arithmetic, then divided by ten,
-    so lines with the same true score get the same double and ties between
-    them stay ties.
+    Exact integer arithmetic, so lines with the same true score get the same
+    number and ties between them stay ties.
     """
-    c = F.col
+    c = {name: F.col(name).cast("bigint") for name in GAME_SCORE_INPUTS}
     tenths = (
-        10 * c("pts") + 4 * c("fgm") - 7 * c("fga") - 4 * (c("fta") - c("ftm")) + 7 * c("oreb")
-        + 3 * c("dreb") + 10 * c("stl") + 7 * c("ast") + 7 * c("blk") - 4 * c("pf") - 10 * c("turnover")
+        10 * c["pts"] + 4 * c["fgm"] - 7 * c["fga"] - 4 * (c["fta"] - c["ftm"]) + 7 * c["oreb"]
+        + 3 * c["dreb"] + 10 * c["stl"] + 7 * c["ast"] + 7 * c["blk"] - 4 * c["pf"] - 10 * c["turnover"]
     )
-    return played.select("stat_id", "game_id", "team_id", "player_id", (tenths / 10.0).alias("game_score"))
+    return tenths.alias("score_tenths")
+
+
+def game_scores(played: DataFrame) -> DataFrame:
+    """The standard game-score productivity number of every played line, from its ``score_tenths``."""
+    return played.select("stat_id", "game_id", "team_id", "player_id", (F.col("score_tenths") / 10.0).alias("game_score"))
 
 
 def player_of_game(scores: DataFrame) -> DataFrame:
