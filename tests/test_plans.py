@@ -9,7 +9,7 @@ import re
 
 from courtside.operators.lines import played_lines
 from courtside.operators.stats import box_score, flatten_stats
-from courtside.plans.stats_jobs import game_scores_job
+from courtside.plans.stats_jobs import game_scores_job, player_of_game_job
 from courtside.sources.tables import Tables
 
 
@@ -47,6 +47,6 @@ def test_played_lines_prune_and_hash(spark, small_dir):
 
 def test_game_scores_keep_one_number_a_line(spark, small_dir):
     """The score is computed before versions are picked, so its twelve inputs take no memory there."""
-    for job in (game_scores_job,):
+    for job in (game_scores_job, player_of_game_job):
         aggregates = re.findall(r"HashAggregate\(keys=\[stat_id.*", plan_text(job(spark, small_dir)))
         assert aggregates and max(a.split("output=")[0].count("max_by(") for a in aggregates) <= 5
