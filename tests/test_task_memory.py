@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
+from courtside.plans.model_jobs import player_impact_job
 from courtside.plans.stats_jobs import stat_lines_quarantine_job
 
 
@@ -26,3 +27,7 @@ def settings_at_writes(spark, monkeypatch):
 def test_quarantine_writes_both_outcomes_without_sorting(settings_at_writes, small_dir):
     open_files = settings_at_writes(stat_lines_quarantine_job, small_dir, "spark.sql.maxConcurrentOutputFileWriters")
     assert open_files and min(map(int, open_files)) >= 2
+
+
+def test_player_impact_sums_shares_in_small_parts(settings_at_writes, small_dir):
+    assert "8m" in settings_at_writes(player_impact_job, small_dir, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
