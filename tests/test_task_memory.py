@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql.readwriter import DataFrameWriter
 
+from courtside.plans import stats_jobs
 from courtside.plans.model_jobs import player_impact_job
-from courtside.plans.stats_jobs import stat_lines_quarantine_job
+from courtside.plans.stats_jobs import player_of_game_job, stat_lines_quarantine_job
 
 
 @pytest.fixture
@@ -31,3 +32,11 @@ def test_quarantine_writes_both_outcomes_without_sorting(settings_at_writes, sma
 
 def test_player_impact_sums_shares_in_small_parts(settings_at_writes, small_dir):
     assert "8m" in settings_at_writes(player_impact_job, small_dir, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+
+
+def test_many_lines_are_shuffled_in_more_parts(settings_at_writes, spark, small_dir, monkeypatch):
+    whole = player_of_game_job(spark, small_dir).collect()
+    monkeypatch.setattr(stats_jobs, "LINES_A_TASK", 100)
+    parts = settings_at_writes(player_of_game_job, small_dir, "spark.sql.shuffle.partitions")
+    assert parts and int(parts[0]) * 100 >= spark.read.parquet(f"{small_dir}/stat_lines.parquet").count()
+    assert whole and sorted(player_of_game_job(spark, small_dir).collect()) == sorted(whole)
