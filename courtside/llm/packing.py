@@ -21,6 +21,7 @@ on its own. An empty table gives no pieces.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -35,6 +36,7 @@ from courtside.llm.tables import read_table, staged, staged_texts
 
 CAPACITY = 2048
 END = np.zeros(1, "<u4").tobytes()
+MARKS = string.punctuation.encode()
 CACHED_WORDS = 500_000
 RANKED_TOGETHER = 1_000_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -58,17 +60,25 @@ class WordTokens:
         batch = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoded.ids, "<u4").tobytes() for encoded in batch]
 
+    def ends_in_letter(self, word: bytes) -> bool:
+        """What counts is the letter as the tokenizer rewrites it: a word may end in an accent, which is none."""
+        rewrite = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer and not word.isascii() else str
+        return rewrite(word.decode())[-1:].isalpha()
+
     def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Ids of words not met before. A closing mark is a token of its own after
-        a letter, so such a word is put together from the word and the mark. What counts
-        is the letter as the tokenizer rewrites it: it may end in an accent, which is none."""
-        rewrite = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
-        closed = lambda word: word[-1:] in b".," and rewrite(word[:-1].decode())[-1:].isalpha()
-        bare = {word: word[:-1] if closed(word) else word for word in words}
-        new = [word for word in {*bare.values(), b".", b","} if word not in self.known]
-        found = dict(zip(new, self.encode([word.decode() for word in new]), strict=True))
-        ids = lambda word: found[word] if word in found else self.known[word]
-        found |= {word: ids(stem) + ids(word[-1:]) for word, stem in bare.items() if stem != word}
+        """Ids of words not met before. Closing marks are tokens of their own after
+        a letter, so such a word is put together from the word and the marks. Plain letters are
+        neither rewritten nor split, so they go to the tokenizer's model directly."""
+        stems = {word: word.rstrip(MARKS) for word in words if word[-1] in MARKS}
+        stems = {word: stem for word, stem in stems.items() if self.ends_in_letter(stem)}
+        parts = {*(words - stems.keys()), *stems.values(), *(word[len(stem) :] for word, stem in stems.items())}
+        new = {part for part in parts if part not in self.known}
+        plain = {part for part in new if part.isascii() and part.isalpha()}
+        model, others = self.tokenizer.model, list(new - plain)
+        found = {part: np.array([token.id for token in model.tokenize(part.decode())], "<u4").tobytes() for part in plain}
+        found |= zip(others, self.encode([part.decode() for part in others]), strict=True)
+        ids = lambda part: found[part] if part in found else self.known[part]
+        found |= {word: ids(stem) + ids(word[len(stem) :]) for word, stem in stems.items()}
         if len(self.known) + len(found) <= CACHED_WORDS:
             self.known |= found
         return found

@@ -182,6 +182,16 @@ def test_ids_of_words_equal_those_of_whole_texts():
     assert list(words.ids(texts)) == words.encode(texts)
 
 
+def test_plain_words_skip_rewriting_and_splitting(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = packing.WordTokens(file.read())
+    texts, rewritten = ["plain words, others&&& and née."], set()
+    want, encode = words.encode(texts), words.encode
+    monkeypatch.setattr(words, "encode", lambda parts: rewritten.update(parts) or encode(parts))
+    assert list(words.ids(texts)) == want
+    assert rewritten == {",", "&&&", "née", "."}
+
+
 def test_sequences_hold_the_ids(docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         pieces = packing.token_pieces(docs, file.read(), 64, with_ids=True)
