@@ -25,7 +25,6 @@ import string
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -97,18 +96,12 @@ class WordTokens:
             yield b"".join(found)
 
 
-@lru_cache(maxsize=1)
-def word_tokens(vocabulary: str) -> WordTokens:
-    """Kept for the tasks that a Python worker runs after one another."""
-    return WordTokens(vocabulary)
-
-
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Pieces of each document (doc_id, text): where they start, their length and
     checksum, and with ``with_ids`` the token ids. ``vocabulary`` is the tokenizer's JSON."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = word_tokens(vocabulary)
+        tokens = WordTokens(vocabulary)  # and not kept: workers outlive their tasks, and so would the words
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch["doc_id"], tokens.ids(batch["text"]), strict=True):
