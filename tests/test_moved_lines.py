@@ -13,6 +13,7 @@ import pytest
 
 from courtside.operators.seasons import percentile_ranks
 from courtside.plans import report_store
+from courtside.plans.warehouse import committed_batches
 from courtside.sources import pages as P
 from courtside.sources.tables import SCHEMAS
 from courtside.streaming import feeds
@@ -71,20 +72,67 @@ def test_moved_line_leaves_its_old_game(spark, tmp_path, monkeypatch, stop, targ
     assert found == ({7: 5, 8: 11} if target else {7: 5})
 
 
-def test_report_forgets_a_game_whose_only_line_left(spark, tmp_path):
+def final(game_id, day=1):
     side = lambda i: (str(i), "AAA", f"Team {i}")
-    games = [{"id": i, "date": "2023-11-01", "season": 2023, "status": "Final", "period": 4, "home_team": side(1), "visitor_team": side(2),
-              "home_team_score": "9", "visitor_team_score": "7", "updated_at": dt.datetime(2023, 11, 1)} for i in (7, 8)]
-    table = lambda name, rows: spark.createDataFrame([tuple(r.get(f.name) for f in SCHEMAS[name]) for r in rows], SCHEMAS[name])
-    teams = table("teams", [{"id": i, "full_name": f"Team {i}"} for i in (1, 2)])
-    store = report_store.ReportStore(spark, str(tmp_path), teams)
-    store.apply(games=table("games", games))
-    store.apply(lines=table("stat_lines", [line(1, 7, 10, 1)]))
+    return {"id": game_id, "date": "2023-11-01", "season": 2023, "status": "Final", "period": 4, "home_team": side(1), "visitor_team": side(2),
+            "home_team_score": "9", "visitor_team_score": "7", "updated_at": dt.datetime(2023, 11, day)}
+
+
+def table(spark, name, rows):
+    return spark.createDataFrame([tuple(r.get(f.name) for f in SCHEMAS[name]) for r in rows], SCHEMAS[name])
+
+
+def two_teams(spark):
+    return table(spark, "teams", [{"id": i, "full_name": f"Team {i}"} for i in (1, 2)])
+
+
+def test_report_forgets_a_game_whose_only_line_left(spark, tmp_path):
+    store = report_store.ReportStore(spark, str(tmp_path), two_teams(spark))
+    store.apply(games=table(spark, "games", [final(i) for i in (7, 8)]))
+    store.apply(lines=table(spark, "stat_lines", [line(1, 7, 10, 1)]))
     assert [r.game_id for r in store.report().collect()] == [7]
-    store.apply(lines=table("stat_lines", [line(1, 8, 10, 2)]))
+    store.apply(lines=table(spark, "stat_lines", [line(1, 8, 10, 2)]))
     assert [r.game_id for r in store.report().collect()] == [8]
 
 
+def test_report_follows_a_line_to_other_teams_and_back(spark, tmp_path):
+    store = report_store.ReportStore(spark, str(tmp_path), two_teams(spark))
+    store.apply(games=table(spark, "games", [final(i) for i in (7, 8)]), lines=table(spark, "stat_lines", [line(1, 7, 10, 1), line(2, 7, 5, 1)]))
+    shown = lambda: {(r.game_id, r.team_id): r.pts_tot for r in store.report().collect()}
+    assert shown() == {(7, 1): 15}
+    other_team = {**line(1, 7, 11, 2), "team": (2, "BBB")}
+    for moved, found in ((other_team, {(7, 1): 5, (7, 2): 11}), (line(1, 8, 12, 3), {(7, 1): 5, (8, 1): 12}),
+                         (line(1, None, 12, 4), {(7, 1): 5}), (line(1, 7, 13, 5), {(7, 1): 18})):
+        store.apply(lines=table(spark, "stat_lines", [moved, moved]))
+        assert shown() == found
+    batches = committed_batches(spark, store.lines_dir)
+    store.apply(lines=table(spark, "stat_lines", [line(1, 8, 12, 3), line(1, 7, 13, 5)]))
+    assert shown() == {(7, 1): 18} and committed_batches(spark, store.lines_dir) == batches
+
+
+def test_each_run_computes_the_report_once(spark, tmp_path, monkeypatch):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "store")
+    run = lambda: {r.game_id: r.pts_tot for r in report_store.report_upsert(spark, landing, two_teams(spark), root).collect()}
+    written = lambda: len(committed_batches(spark, f"{root}/report"))
+    land(spark, landing, "games", [final(7)], "a")
+    land(spark, landing, "stat_lines", [line(1, 7, 10, 1)], "a")
+    assert run() == {7: 10} and written() == 1
+    land(spark, landing, "games", [final(7, day=2), final(8)], "b")
+    land(spark, landing, "stat_lines", [line(1, 7, 11, 2), line(2, 8, 5, 1)], "b")
+    assert run() == {7: 11, 8: 5} and written() == 2
+    assert run() == {7: 11, 8: 5} and written() == 2
+
+    def stops(*args):
+        raise RuntimeError("stopped before the report")
+
+    land(spark, landing, "stat_lines", [line(2, 8, 6, 3)], "c")
+    with monkeypatch.context() as patch:
+        patch.setattr(report_store, "report_from_current", stops)
+        with pytest.raises(RuntimeError, match="stopped"):
+            run()
+    assert run() == {7: 11, 8: 6} and written() == 3
+
+
 def test_page_validity(spark):
     bodies = ['{"data": []}', '{"data": [1, 2]}', '{"data": []} and more', '{"data": [', '[{"data": []}]', '{"data": null}', '{"data": []}, "end": 1', None]
     pages = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "fetch_id long, http_status int, body string")
